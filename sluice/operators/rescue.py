@@ -146,11 +146,18 @@ def rescue_csv(lines: DataFrame, schema: T.StructType, date_format: str | None =
     ``corrupt_on_cast``; fields present are still bound.
 
     The header of each file is joined to its lines on ``source_file``: one
-    small row per file, broadcast when its measured size allows.
+    small row per file, broadcast when its measured size allows.  Lines read
+    from whole files carry a ``first_line`` column instead, and need no join.
     """
     keep = _key_cols(lines, keep)
-    headers = csv_headers(lines, line_col)
-    data = csv_data_lines(lines, line_col).join(headers, "source_file", "left")
+    if "first_line" in lines.columns:
+        # Files read whole already carry their first line: no join is needed,
+        # which also lets this run on a stream.
+        data = csv_data_lines(lines, line_col).withColumn(
+            "__header", csvf.header_names(F.col("first_line")))
+    else:
+        headers = csv_headers(lines, line_col)
+        data = csv_data_lines(lines, line_col).join(headers, "source_file", "left")
     data = data.select(*keep, "__text", "__header",
                        csvf.split_fields(F.col("__text")).alias("__f"))
     header, fields = F.col("__header"), F.col("__f")
