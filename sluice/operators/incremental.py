@@ -24,6 +24,7 @@ Options:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,9 +140,16 @@ def load_files(spark: SparkSession, feed: Feed, feed_config: DataFrame, listing:
                 f"{target_table}: files carry columns the target lacks ({', '.join(sorted(set(new_cols)))}): "
                 + ", ".join(r[0] for r in offending))
         extra_cols += [c for c in dict.fromkeys(new_cols) if c not in extra_cols]
-    parsed = parse_feed_lines(feed, chosen, schema, extra_cols)
     if validate:
+        parsed = parse_feed_lines(feed, chosen, schema, extra_cols)
         return _report(parsed, files).withColumn("would_raise", F.lit(False))
+    # Fix the file list before anything is written: the ledger rows added by
+    # this load must not change which files the load (and its report) covers.
+    pending = f"{ledger.path}-pending/{uuid.uuid4().hex[:12]}"
+    files.write.parquet(pending)
+    files = spark.read.parquet(pending)
+    chosen = lines.join(files.select(F.col("file_path").alias("source_file")), "source_file", "left_semi")
+    parsed = parse_feed_lines(feed, chosen, schema, extra_cols)
     if files.isEmpty():
         return _report(parsed.limit(0), files)
     load_id = ledger.next_load_id()

@@ -31,10 +31,16 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "sluice",
                   extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    A local session also gets a larger driver heap (local mode runs every
+    task inside the driver) and no web UI.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", "8g").config("spark.ui.enabled", "false")
     for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -1,0 +1,70 @@
+"""Stateful streaming: a type-1 dimension merged one micro-batch at a time.
+
+Change rows arrive as a stream, one change batch per micro-batch.  Rows are
+grouped by key and each key's group is merged into that key's state (its
+current row): the batch's winning row (latest change time, then greatest
+values) overwrites the state, and every change is emitted with its batch
+number to an append-only sink.  State lives in the checkpoint, so a restart
+resumes from the last committed micro-batch and never applies one twice.
+The current dimension is the newest emitted row of each key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+NULL_GROUP = "\u0000null-key"
+
+
+def merge_changes_by_key(changes: DataFrame, key: str, value_cols: list[str], order: list[str],
+                         batch_col: str = "batch_id") -> DataFrame:
+    """Stream of (key, values..., batch) rows: the current row of each key after each micro-batch."""
+    out_cols = [key, *value_cols, batch_col]
+    null_group = NULL_GROUP
+    schema = changes.select(*out_cols).schema
+    state_schema = changes.select(*value_cols, batch_col).schema
+
+    # The function below is shipped to Python workers by value, so it only
+    # uses pandas and its own arguments.
+    def merge(key_tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        def order_key(row: dict) -> tuple:
+            # NULL sorts lowest; strings compare by code point.
+            return tuple((False, 0) if row[c] is None else (True, row[c]) for c in order)
+
+        rows = pd.concat(list(pdfs), ignore_index=True)
+        records = rows.astype(object).where(rows.notna(), None).to_dict("records")
+        if key_tuple[0] == null_group:
+            # A NULL key never matches: every such row is an insert of its own.
+            yield pd.DataFrame(records, columns=rows.columns)[out_cols]
+            return
+        emitted = []
+        for batch in sorted({r[batch_col] for r in records}):
+            in_batch = [r for r in records if r[batch_col] == batch]
+            winner = max(in_batch, key=order_key)
+            current = state.get if state.exists else None
+            new_state = tuple(winner[c] for c in value_cols) + (batch,)
+            if current is None or tuple(current[:-1]) != new_state[:-1]:
+                emitted.append(winner)
+            state.update(new_state)
+        if emitted:
+            yield pd.DataFrame(emitted)[out_cols]
+
+    # Rows are grouped on a text form of the key in which NULL has its own
+    # non-NULL value, so NULL-key rows reach the function as one group.
+    grouped = changes.withColumn("__group", F.coalesce(F.col(key).cast("string"), F.lit(NULL_GROUP)))
+    return (grouped.groupBy("__group")
+            .applyInPandasWithState(merge, schema, state_schema, "append", GroupStateTimeout.NoTimeout))
+
+
+def current_rows(changelog: DataFrame, key: str, value_cols: list[str], batch_col: str = "batch_id") -> DataFrame:
+    """The newest emitted row of each key; NULL-key rows are kept one per emitted row."""
+    keyed = (changelog.filter(F.col(key).isNotNull()).groupBy(key)
+             .agg(F.max_by(F.struct(*value_cols), F.col(batch_col)).alias("__r"))
+             .select(key, *[F.col(f"__r.{c}").alias(c) for c in value_cols]))
+    return keyed.unionByName(changelog.filter(F.col(key).isNull()).select(key, *value_cols))
