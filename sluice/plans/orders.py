@@ -138,19 +138,21 @@ def promote_rescued_fields(spark: SparkSession, base: str) -> DataFrame:
     return out.select("source_file", "line_no", "orderid", "coupon", "Order_Amount", RESCUED)
 
 
-QUALITY_RULES = {
-    "parsed": F.col(CORRUPT).isNull(),
-    "no_drift": F.col(RESCUED).isNull(),
-    "orderid_present": F.col("orderid").isNotNull(),
-    "amount_positive": F.col("order_amount") > 0,
-    "customer_id_clean": F.col("customer_id") == F.upper(F.trim(F.col("customer_id"))),
-    "date_present": F.col("orderdate").isNotNull(),
-}
+def quality_rules() -> dict:
+    """Data-quality rules over parsed orders; a rule fails where its condition is false or unknown."""
+    return {
+        "parsed": F.col(CORRUPT).isNull(),
+        "no_drift": F.col(RESCUED).isNull(),
+        "orderid_present": F.col("orderid").isNotNull(),
+        "amount_positive": F.col("order_amount") > 0,
+        "customer_id_clean": F.col("customer_id") == F.upper(F.trim(F.col("customer_id"))),
+        "date_present": F.col("orderdate").isNotNull(),
+    }
 
 
 def quality_rule_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Failures per data-quality rule over the parsed orders, in one pass."""
-    return quality.rule_failures(rescued_orders(spark, base), QUALITY_RULES)
+    return quality.rule_failures(rescued_orders(spark, base), quality_rules())
 
 
 def valid_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -305,8 +307,10 @@ def orders_audit_enrichment(spark: SparkSession, base: str, now: dt.datetime = F
     return spark.read.table(table)
 
 
-LATEST_ORDER = [F.col("ingestion_ts").desc_nulls_last(), F.col("order_id").asc_nulls_last(),
-                F.col("order_date").asc_nulls_last(), F.col("order_amount").asc_nulls_last()]
+def latest_order() -> list:
+    """Newest ingestion first, then a fixed tiebreak on the row's values, NULLs last."""
+    return [F.col("ingestion_ts").desc_nulls_last(), F.col("order_id").asc_nulls_last(),
+            F.col("order_date").asc_nulls_last(), F.col("order_amount").asc_nulls_last()]
 
 
 def latest_ingested_rows(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
@@ -318,7 +322,7 @@ def latest_ingested_rows(spark: SparkSession, base: str, n: int = 10) -> DataFra
     lines = read_table(spark, base, "order_json_lines")
     for now in (dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)):
         enrich_orders(spark, lines, table, f"{root}/enriched", now)
-    return quality.latest_rows(spark.read.table(table), n, LATEST_ORDER)
+    return quality.latest_rows(spark.read.table(table), n, latest_order())
 
 
 def preview_rows(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
