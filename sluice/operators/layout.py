@@ -100,7 +100,10 @@ def zorder_key(df: DataFrame, cols: list[str], bits: int = 10, rel_error: float
         # 1 + number of bounds below or at the value; NULL rows land in bucket 0.
         bucket = F.when(value.isNull(), F.lit(0)).otherwise(
             F.size(F.filter(arr, lambda x: x <= value)) + F.lit(1))
-        buckets.append(bucket.cast("long"))
+        # Stretch every column over the full bit width, so a column with few
+        # distinct values still owns the high bits of the interleaved key.
+        top = len(uniq) + 1
+        buckets.append(F.floor(bucket * F.lit(float(n_buckets)) / F.lit(float(top))).cast("long"))
     key = F.lit(0).cast("long")
     width = len(cols)
     for bit in range(bits):
