@@ -232,8 +232,10 @@ def compact_small_files(spark: SparkSession, base: str, target_bytes: int = 128
     loader = merged_bronze(spark, base, "compact_small_files")
     rows = loader.target_rows().drop("load_id")
     small = f"{loader.root}/small_files/v-initial"
-    rows.repartition("source_file").write.parquet(small)
-    tables.register_table(spark, "bronze.events_small", small)
+    # One data file per source file: each file's rows go to one task, and the
+    # partitioned write gives each source file a file of its own.
+    rows.repartition("source_file").write.partitionBy("source_file").parquet(small)
+    tables.register_table(spark, "bronze.events_small", small, partitioned=True)
     before_rows = spark.read.table("bronze.events_small").count()
     stats = layout.compact(spark, "bronze.events_small", f"{loader.root}/small_files", target_bytes)
     n_rows = spark.read.table("bronze.events_small").count()
@@ -268,3 +270,30 @@ def feeds_funnel_union(spark: SparkSession, base: str) -> DataFrame:
         out = rows if out is None else out.unionByName(rows)
     return out.join(landed, "source_file", "left").select(
         "source_name", "source_file", "line_no", "line", "modified_at", "arrival_wave")
+
+
+# Reference SQL (DuckDB dialect) over the landing tables, used to check the jobs above.
+_SELECTED_FILES = """
+SELECT c.feed_name, l.file_path, l.modified_at,
+       substr(l.file_path, length(rtrim(c.landing_dir, '/')) + 2) AS rel
+FROM landed_files l JOIN feed_config c ON l.feed = c.feed_name
+WHERE c.landing_dir IS NOT NULL AND c.file_pattern IS NOT NULL
+  AND starts_with(l.file_path, rtrim(c.landing_dir, '/') || '/')
+  AND regexp_full_match(substr(l.file_path, length(rtrim(c.landing_dir, '/')) + 2), c.file_pattern)
+"""
+
+LOAD_PATTERN_FILTER_SQL = f"""
+SELECT feed_name, file_path, modified_at FROM ({_SELECTED_FILES}) WHERE strpos(rel, '/') = 0
+"""
+
+LOAD_RECURSIVE_SUBDIRS_SQL = f"""
+SELECT feed_name, file_path, strpos(rel, '/') > 0 AS in_subdir FROM ({_SELECTED_FILES})
+"""
+
+FEEDS_FUNNEL_UNION_SQL = """
+SELECT u.source_name, u.source_file, u.line_no, u.line, l.modified_at, l.arrival_wave FROM (
+  SELECT 'orders' AS source_name, source_file, line_no, line FROM order_json_lines
+  UNION ALL SELECT 'events', source_file, line_no, line FROM event_csv_lines
+  UNION ALL SELECT 'passengers', source_file, line_no, line FROM passenger_csv_lines) u
+LEFT JOIN landed_files l ON l.file_path = u.source_file
+"""

@@ -189,3 +189,17 @@ def row_fingerprint(spark: SparkSession, base: str) -> DataFrame:
     return (src.join(active, cond, "left")
             .withColumn("unchanged", F.col("fingerprint") == F.col("active_fingerprint"))
             .drop("a_pk1", "a_pk2"))
+
+
+# Reference SQL (DuckDB dialect) over the landing tables, used to check the jobs above.
+ACTIVE_VERSIONS_SQL = "SELECT * FROM unit_history WHERE active_status = 'Y'"
+
+HISTORY_AS_OF_SQL = """
+SELECT pk1, pk2, dim1, dim2, dim3, dim4, start_date FROM unit_history
+WHERE start_date <= TIMESTAMPTZ '2024-06-01 00:00:00+00' AND TIMESTAMPTZ '2024-06-01 00:00:00+00' < end_date
+"""
+
+DELETE_WHERE_SQL = """
+SELECT * FROM unit_history
+WHERE NOT coalesce(active_status = 'N' AND end_date < TIMESTAMPTZ '2024-01-01 00:00:00+00', false)
+"""
