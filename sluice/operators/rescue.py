@@ -46,31 +46,29 @@ def rescue_json(lines: DataFrame, schema: T.StructType, date_format: str | None
     its text in ``_corrupt_record`` with every other column NULL.  Blank lines
     give no row.
 
-    The line is parsed once into a field map, and every output column is
-    derived from it inside one struct expression.  Keeping the derivation in
-    one expression matters: a filter on the output (valid rows, say) is
-    pushed below the projection by the optimizer, and separate columns would
-    each repeat the JSON parse there.
+    The line is parsed once into a field map in its own projection; the
+    optimizer keeps that projection apart because the map is used many times.
+    A filter on the output is still pushed below it and re-derives what it
+    tests, so jobs that split rows by validity write one partitioned output
+    instead of filtering twice.
     """
     keep = _key_cols(lines, keep)
     line = F.col(line_col)
-    names = [f.name for f in schema.fields]
-
-    def derive(m: Column) -> Column:
-        ok = jsonf.is_clean_object(line, m)
-        typed, failed = [], []
-        for f in schema.fields:
-            text, value = jsonf.typed_field(m, f.name, f.dataType, date_format, timestamp_format)
-            typed.append(F.when(ok, value).alias(f.name))
-            failed.append((f.name, text, text.isNotNull() & value.isNull()))
-        rescued = jsonf.rescue_entries(m, names, failed)
-        return F.struct(*typed, F.when(ok, rescued).alias(RESCUED),
-                        F.when(~ok, line).alias(CORRUPT))
-
-    one = F.element_at(F.transform(F.array(jsonf.field_map(line)), derive), 1)
-    return (lines.filter(~csvf.is_blank(line))
-            .select(*keep, one.alias("__r"))
-            .select(*keep, *[F.col(f"__r.{n}").alias(n) for n in [*names, RESCUED, CORRUPT]]))
+    parsed = (lines.filter(~csvf.is_blank(line))
+              .select(*keep, line.alias("__line"), jsonf.field_map(line).alias("__m")))
+    m = F.col("__m")
+    ok = jsonf.is_clean_object(F.col("__line"), m)
+    typed, failed = [], []
+    for f in schema.fields:
+        text, value = jsonf.typed_field(m, f.name, f.dataType, date_format, timestamp_format)
+        typed.append(F.when(ok, value).alias(f.name))
+        failed.append((f.name, text, text.isNotNull() & value.isNull()))
+    rescued = jsonf.rescue_entries(m, [f.name for f in schema.fields], failed)
+    return parsed.select(
+        *keep, *typed,
+        F.when(ok, rescued).alias(RESCUED),
+        F.when(~ok, F.col("__line")).alias(CORRUPT),
+    )
 
 
 def read_json_permissive(lines: DataFrame, schema: T.StructType, corrupt_col: str = "_rescued_data",

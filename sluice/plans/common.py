@@ -24,4 +24,17 @@ def feed_lines(spark: SparkSession, base: str, f: Feed, recursive: bool = True)
     cond = rel.isNotNull() & full_match(rel, f.file_pattern)
     if not recursive:
         cond = cond & ~rel.contains("/")
-    return lines.filter(cond)
+    return spread(lines.filter(cond))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least one task per core.
+
+    A small line table can arrive in fewer partitions than there are cores;
+    it is then spread round-robin.  Large inputs already have many more
+    partitions than cores and are left alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
