@@ -156,8 +156,19 @@ def quality_rule_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def valid_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Valid parsed orders (both side columns NULL).
+
+    The parse is written once, partitioned by validity, and the valid folder
+    is read back: filtering the parse directly would make the optimizer
+    re-derive the tested columns below the projection.
+    """
     parsed = rescued_orders(spark, base)
-    return parsed.filter(rescue.is_valid(parsed))
+    root = new_run_dir(spark, "valid_orders")
+    parsed.withColumn("is_valid", rescue.is_valid(parsed)).write.partitionBy("is_valid").parquet(f"{root}/parsed")
+    valid_dir = f"{root}/parsed/is_valid=true"
+    if not tables.data_files(spark, valid_dir):
+        return spark.createDataFrame([], parsed.schema)
+    return spark.read.schema(parsed.schema).parquet(valid_dir)
 
 
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
