@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.similar import classes
+from sluice.llm.similar import bucket_counts, classes, similar_members
 from sluice.llm.tables import documents, kept
 from sluice.llm.words import shingles, slices, words
 
@@ -92,10 +92,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = kept(sketches.filter("n_shingles > 0").groupBy("item").agg(
         F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("s"), F.min("doc_id").alias("low"))
         .select("item", F.col("s.doc_id").alias("owner"), F.col("s.n_shingles").alias("size"), "s.sketch", "low"), "sets")
-    seen = (sets.select(F.explode("sketch").alias("value")).groupBy(F.col("value").bitwiseAND(COUNTERS - 1).alias("counter"))
-            .count().toArrow())
-    counts = np.zeros(COUNTERS, dtype=np.int64)
-    counts[seen.column("counter").to_numpy()] = seen.column("count").to_numpy()
+    values = sets.select(F.explode("sketch").alias("value"))
+    counts = bucket_counts(values.select(F.col("value").bitwiseAND(COUNTERS - 1).alias("bucket"), F.lit(1).alias("count")), COUNTERS)
     listed = sets.select("item", "size", "sketch").mapInArrow(partial(_rarest, counts=counts, percent=percent),
                                                               "item long, size long, keys array<long>")
 
@@ -110,10 +108,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         members = kept(rows.join(owners, rows["doc_id"].eqNullSafe(owners["doc_id"])).select("item", "text")
                        .mapInArrow(partial(_full_sets, width=width), "item long, members array<long>")
                        .dropDuplicates(["item"]), "members")
-        a, b = (members.select(F.col("item").alias(side), F.col("members").alias(f"of_{side}")) for side in "ab")
-        shared = F.size(F.array_intersect("of_a", "of_b"))
-        both = F.size("of_a") + F.size("of_b") - shared
-        return likely.join(a, "a").join(b, "b").filter(shared * 100 >= both * percent).select("a", "b")
+        return similar_members(likely, members, percent)
 
     found = classes(listed.select(F.explode("keys").alias("key"), "item", "size"),
                     lambda x, y: F.least(x("size"), y("size")) * 100 >= F.greatest(x("size"), y("size")) * percent, confirmed)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +66,19 @@ def classes(postings: DataFrame, compatible: Callable[[Callable[[str], Column],
                      & compatible(lambda c: F.col("x." + c), lambda c: F.col("y." + c)))
               .select(F.col("x.item").alias("a"), F.col("y.item").alias("b")).distinct())
     return components(links.unionByName(kept(confirmed(across), "links")))
+
+
+def similar_members(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose full sets (item, members) share at least ``percent`` per cent of their union."""
+    a, b = (members.select(F.col("item").alias(side), F.col("members").alias(f"of_{side}")) for side in "ab")
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    union = F.size("of_a") + F.size("of_b") - shared
+    return pairs.join(a, "a").join(b, "b").filter(shared * 100 >= union * percent).select("a", "b")
+
+
+def bucket_counts(buckets: DataFrame, size: int) -> np.ndarray:
+    """Total count of each bucket below ``size`` from rows (bucket, count); the table's size does not grow with the data."""
+    seen = buckets.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(size, dtype=np.int64)
+    counts[seen.column("bucket").to_numpy()] = seen.column("count").to_numpy()
+    return counts
