@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import documents, kept
+from sluice.llm.tables import documents, kept, text_key
 from sluice.llm.words import Slice, Words, shingles, slices, words
 from sluice.sources.landed import read_table
 
@@ -140,7 +140,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFram
     """
     text = F.col("text").cast("string")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.xxhash64(F.col("doc_id").cast("long"), text).alias("text_key"), text.alias("text"))
+                       text_key().alias("text_key"), text.alias("text"))
     items = benchmark.select("item_id", F.col("text").cast("string").alias("item")).filter("item is not null").distinct()
     item_id = items.schema["item_id"].dataType.simpleString()
     runs = kept(items.mapInArrow(_item_runs, f"item_id {item_id}, at long, run long, item_words long"), "item-runs")

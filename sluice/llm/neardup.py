@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.similar import bucket_counts, classes, similar_members
-from sluice.llm.tables import documents, kept
+from sluice.llm.tables import documents, kept, text_key
 from sluice.llm.words import shingles, slices, words
 
 #: Values of a sketch.
@@ -47,8 +47,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
     for batch in batches:
         found = [(len(s), _identity(s), s[:SKETCH]) for s in _sets(batch.column(1), width)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64()),
-             pa.array([f[2] for f in found], pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "item", "sketch"])
+            [batch.column(0), batch.column(2), pa.array([f[0] for f in found], pa.int64()),
+             pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.list_(pa.int64()))],
+            names=["doc_id", "text_key", "n_shingles", "item", "sketch"])
 
 
 def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
@@ -69,29 +70,28 @@ def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             some = batch.slice(at, 256)
-            found = list(_sets(some.column(1), width))
-            same = [k for k, (item, s) in enumerate(zip(some.column(0).to_pylist(), found)) if _identity(s) == item]
-            yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(same, pa.int64())),
-                                              pa.array([found[k] for k in same], pa.list_(pa.int64()))], names=["item", "members"])
+            yield pa.RecordBatch.from_arrays([some.column(0), pa.array(list(_sets(some.column(1), width)), pa.list_(pa.int64()))],
+                                             names=["item", "members"])
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Classes of documents whose sets of ``width``-word runs are similar to at least ``percent`` per cent.
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the
-    smallest doc_id reachable over links) and kept (whether that is this one).
-    Words lose case for A-Z only.  A text with fewer words is one run; one
-    without words, or a null text, has an empty set, is linked with nothing and
-    stays.  Rows that share a doc_id are one document: they are kept or dropped
-    together.  A null doc_id is never the smallest, and stays only where its
-    class has no other.
+    smallest doc_id reachable over links), kept (whether that is this one) and
+    text_key (xxhash64 of doc_id and text).  Words lose case for A-Z only.  A
+    text with fewer words is one run; one without words, or a null text, has an
+    empty set, is linked with nothing and stays.  Rows that share a doc_id are
+    judged each by its own text.  A null doc_id is never the smallest, and
+    stays only where its class has no other.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = kept(rows.mapInArrow(partial(_sketch, width=width),
-                                    "doc_id long, n_shingles long, item long, sketch array<long>"), "sketches")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       text_key().alias("text_key"))
+    sketches = kept(rows.mapInArrow(partial(_sketch, width=width), (
+        "doc_id long, text_key long, n_shingles long, item long, sketch array<long>")), "sketches")
     sets = kept(sketches.filter("n_shingles > 0").groupBy("item").agg(
-        F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("s"), F.min("doc_id").alias("low"))
-        .select("item", F.col("s.doc_id").alias("owner"), F.col("s.n_shingles").alias("size"), "s.sketch", "low"), "sets")
+        F.min(F.struct("text_key", "n_shingles", "sketch")).alias("s"), F.min("doc_id").alias("low"))
+        .select("item", F.col("s.text_key").alias("text_key"), F.col("s.n_shingles").alias("size"), "s.sketch", "low"), "sets")
     values = sets.select(F.explode("sketch").alias("value"))
     counts = bucket_counts(values.select(F.col("value").bitwiseAND(COUNTERS - 1).alias("bucket"), F.lit(1).alias("count")), COUNTERS)
     listed = sets.select("item", "size", "sketch").mapInArrow(partial(_rarest, counts=counts, percent=percent),
@@ -104,8 +104,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         alike = F.size(F.array_intersect(F.array_intersect(union, "of_a"), "of_b"))
         likely = kept(pairs.join(a, "a").join(b, "b").filter(alike * SKETCH >= F.size(union) * SHARED).select("a", "b"), "candidates")
         owners = (likely.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-                  .join(sets.select("item", F.col("owner").alias("doc_id")), "item"))
-        members = kept(rows.join(owners, rows["doc_id"].eqNullSafe(owners["doc_id"])).select("item", "text")
+                  .join(sets.select("item", "text_key"), "item"))
+        members = kept(rows.join(owners, "text_key").select("item", "text")
                        .mapInArrow(partial(_full_sets, width=width), "item long, members array<long>")
                        .dropDuplicates(["item"]), "members")
         return similar_members(likely, members, percent)
@@ -117,10 +117,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     by_set = named.join(smallest, "root").select("item", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (sketches.drop("sketch").join(by_set, "item", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .select("doc_id", "n_shingles", component.alias("component_id"),
+                    F.col("doc_id").eqNullSafe(component).alias("kept"), "text_key"))
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate classes of the corpus: runs of four words, similarity of 0.8."""
-    return near_duplicates(documents(spark, base), width=4)
+    return near_duplicates(documents(spark, base), width=4).drop("text_key")

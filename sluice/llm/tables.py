@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.session import new_run_dir
 from sluice.sources.landed import read_table
@@ -22,3 +23,15 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_key() -> Column:
+    """One number for a document: rows that are equal in doc_id and text have the same, even without a doc_id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the documents whose text_key is in ``dropped``, with the columns that they had."""
+    document = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), text_key().alias("text_key"))
+    left = document.join(dropped.select("text_key").distinct(), "text_key", "left_anti")
+    return left.select(*[F.col("document").getField(c).alias(c) for c in docs.columns])

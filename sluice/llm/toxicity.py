@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.pulearning import Active, collected, fit_with_prior, fold, learning_sample, scored
+from sluice.llm.pulearning import Active, Model, collected, fit_with_prior, fold, learning_sample, scored
 from sluice.llm.tables import documents, kept
 from sluice.llm.words import Slice, slices
 from sluice.sources.landed import read_table
@@ -26,8 +26,9 @@ GRAM = 5
 BUCKETS = 1 << 20
 #: Sequences that a model uses.
 FEATURES = 512
-#: Toxic sample texts that must hold a sequence before it can count.
+#: Toxic sample texts that must hold a sequence before it can count, and its least likelihood-ratio statistic (G).
 LEAST_TEXTS = 5
+LEAST_EVIDENCE = 30.0
 
 _LETTERS = np.full(256, 32, dtype=np.uint64)  # all that is no letter is one mark
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
@@ -86,30 +87,56 @@ def _features(batches: Iterator[pa.RecordBatch], chosen: np.ndarray) -> Iterator
             names=["trusted", "features"])
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
-    """Score every document of ``docs`` for toxicity, from 0 to 1.
-
-    Learns from ``labels`` (doc_id, toxic) outside the held-out part.  A null
-    or empty text has no features and gets the score of such texts.  Without
-    any confirmed toxic example every document scores 0.  Repeated rows are
-    scored alike; no documents give no rows.
-    """
+def learned(docs: DataFrame, labels: DataFrame, held_out: Column) -> tuple[Model, np.ndarray] | None:
+    """A model and the letter sequences that it looks for; None where the toxic examples are too few to show any."""
     sample = kept(learning_sample(docs, labels, "toxic", held_out), "toxicity-sample")
     sizes = {r["trusted"]: r["count"] for r in sample.groupBy("trusted").count().collect()}
     if not sizes.get(True) or not sizes.get(False):
-        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"),
-                           F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+        return None
     counts = (sample.mapInArrow(_count, "bucket long, unlabelled long, trusted long")
               .groupBy("bucket").agg(F.sum("unlabelled").alias("u"), F.sum("trusted").alias("t")))
-    t, u = F.col("t") / sizes[True], F.col("u") / sizes[False]
-    contrast = t * F.log(t / (u + 2 / sizes[False]))
-    best = counts.filter((F.col("t") >= LEAST_TEXTS) & (contrast > 0)).orderBy(contrast.desc(), "bucket").limit(FEATURES).select("bucket")
+    t, u = F.col("t") / sizes[True], (F.col("u") + 2) / (sizes[False] + 4)
+    contrast = t * F.log(t / u)
+    evidence = 2 * sizes[True] * (contrast + F.when(t < 1, (1 - t) * F.log((1 - t) / (1 - u))).otherwise(0))
+    best = (counts.filter((F.col("t") >= LEAST_TEXTS) & (t > u) & (evidence >= LEAST_EVIDENCE))
+            .orderBy(contrast.desc(), "bucket").limit(FEATURES).select("bucket"))
     chosen = np.array([r["bucket"] for r in best.collect()], dtype=np.int64)
+    if not len(chosen):
+        return None
     rows = sample.mapInArrow(partial(_features, chosen=chosen), "trusted boolean, features array<int>")
-    model = fit_with_prior(*collected(rows), FEATURES)
+    return fit_with_prior(*collected(rows), FEATURES), chosen
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
+    """Score every document of ``docs`` for toxicity, from 0 to 1.
+
+    Learns from ``labels`` (doc_id, toxic) outside the held-out part.  A null
+    or empty text has no features and gets the score of such texts.  Where the
+    toxic examples are too few to tell them from other text, every document
+    scores 0.  Repeated rows are scored alike; no documents give no rows.
+    """
+    found = learned(docs, labels, held_out)
+    if found is None:
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"),
+                           F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+    model, chosen = found
     return scored(docs, model, partial(active, chosen=chosen), held_out)
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that score 0.5 or more; all labels are learned from."""
+    found = learned(docs, labels, F.lit(False))
+    if found is None:
+        return docs
+    model, chosen = found
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(active(batch.column("text"), chosen)) < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def scored_documents(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out to measure it by."""
     return toxicity_scores(documents(spark, base), read_table(spark, base, "labels"), fold(5, 0))
