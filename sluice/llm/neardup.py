@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.similar import bucket_counts, classes, similar_members
+from sluice.llm.similar import classes, similar_members
 from sluice.llm.tables import documents, kept, text_key
 from sluice.llm.words import shingles, slices, words
 
@@ -25,8 +25,6 @@ from sluice.llm.words import shingles, slices, words
 SKETCH = 64
 #: Of 64 sketch values, sets of similarity 0.8 share 51 on average, and fewer than this about once in a million pairs.
 SHARED = 35
-#: Counters that tell rare sketch values from frequent ones.
-COUNTERS = 1 << 18
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -52,20 +50,6 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             names=["doc_id", "text_key", "n_shingles", "item", "sketch"])
 
 
-def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    """The sketch values that a set is listed under."""
-    for batch in batches:
-        keys = []
-        for size, sketch in zip(batch.column(1).to_pylist(), batch.column(2)):
-            values = sketch.values.to_numpy()
-            # A set this small and all that are like it lie whole in their sketches.
-            least = -(-percent * size // 100) if size * 100 <= SKETCH * percent else SHARED
-            order = np.lexsort((values, counts[values & (COUNTERS - 1)]))
-            keys.append(values[order[:len(values) - least + 1]])
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(keys, pa.list_(pa.int64()))],
-                                         names=["item", "size", "keys"])
-
-
 def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
@@ -92,10 +76,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = kept(sketches.filter("n_shingles > 0").groupBy("item").agg(
         F.min(F.struct("text_key", "n_shingles", "sketch")).alias("s"), F.min("doc_id").alias("low"))
         .select("item", F.col("s.text_key").alias("text_key"), F.col("s.n_shingles").alias("size"), "s.sketch", "low"), "sets")
-    values = sets.select(F.explode("sketch").alias("value"))
-    counts = bucket_counts(values.select(F.col("value").bitwiseAND(COUNTERS - 1).alias("bucket"), F.lit(1).alias("count")), COUNTERS)
-    listed = sets.select("item", "size", "sketch").mapInArrow(partial(_rarest, counts=counts, percent=percent),
-                                                              "item long, size long, keys array<long>")
+    values = sets.select("item", "size", F.explode("sketch").alias("value"))
+    shared = values.groupBy("value").count().filter("count > 1")
+    ranked = (values.join(shared, "value", "left").groupBy("item", "size")
+              .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(1)).alias("count"), "value"))).alias("values")))
+    # A set this small and all that are like it lie whole in their sketches.
+    least = F.when(F.col("size") * 100 <= SKETCH * percent, F.ceil(F.col("size") * percent / 100)).otherwise(SHARED)
+    rarest = F.slice("values", F.lit(1), (F.size("values") - least + 1).cast("int"))
+    listed = kept(ranked.select("item", "size", F.aggregate("values", F.lit(0).cast("long"), lambda n, v: n + v["count"]).alias("weight"),
+                                F.transform(F.filter(rarest, lambda v: v["count"] > 1), lambda v: v["value"]).alias("keys")), "listed")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a = sets.select(F.col("item").alias("a"), F.col("sketch").alias("of_a"))
@@ -110,7 +99,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                        .dropDuplicates(["item"]), "members")
         return similar_members(likely, members, percent)
 
-    found = classes(listed.select(F.explode("keys").alias("key"), "item", "size"),
+    found = classes(listed.select(F.explode("keys").alias("key"), "item", "size", "weight"),
                     lambda x, y: F.least(x("size"), y("size")) * 100 >= F.greatest(x("size"), y("size")) * percent, confirmed)
     named = sets.join(found, F.col("item") == F.col("node"), "left").select("item", "low", F.coalesce("root", "item").alias("root"))
     smallest = named.groupBy("root").agg(F.min("low").alias("component_id"))

@@ -2,8 +2,9 @@
 
 Every set posts a few keys so chosen that two similar sets share one.  Pairs
 within a key's list are never all written out.  First each set is compared with
-the first of its list, which joins most groups of near copies; then only pairs
-whose sets are still in different classes are compared.  A link left out this
+the most typical of its list, which joins groups of near copies around what they
+were copied from; then only pairs whose sets are still in different classes are
+compared.  A link left out this
 way lies inside one class, so the classes are those of all links.
 """
 
@@ -44,13 +45,14 @@ def classes(postings: DataFrame, compatible: Callable[[Callable[[str], Column],
             confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Classes of sets that confirmed links connect, (node, root); a set without a link is in none.
 
-    ``postings`` has key, item and what ``compatible`` compares: a cheap test
-    of two postings that no linked pair fails.  ``confirmed`` keeps the linked
+    ``postings`` has key, item, weight (higher for sets that share more with
+    others) and what ``compatible`` compares: a cheap test of two postings that
+    no linked pair fails.  ``confirmed`` keeps the linked
     ones of candidate pairs (a, b).
     """
-    values = [c for c in postings.columns if c != "key"]
-    first = (postings.groupBy("key").agg(F.min(F.struct("item", *[c for c in values if c != "item"])).alias("first"),
-                                         F.max("item").alias("last")).filter("first.item < last"))
+    values = [c for c in postings.columns if c not in ("key", "weight")]
+    first = (postings.groupBy("key").agg(F.max(F.struct("weight", *values)).alias("first"),
+                                         F.min("item").alias("low"), F.max("item").alias("high")).filter("low < high"))
     to_first = (postings.join(first, "key").filter(F.col("item") != F.col("first.item"))
                 .filter(compatible(F.col, lambda c: F.col("first." + c)))
                 .select(F.col("item").alias("a"), F.col("first.item").alias("b")).distinct())
