@@ -132,6 +132,7 @@ def learning_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Co
     trusted = ids.filter(share(ids, positives, 1)).withColumnRenamed("doc_id", "trusted_id")
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     rest = texts.filter(~held_out)
+    trusted = F.broadcast(trusted)  # about ``positives`` ids, whatever the corpus
     return (texts.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left_semi").select(F.lit(True).alias("trusted"), "text")
             .unionByName(rest.filter(share(rest, unlabelled, 2)).select(F.lit(False).alias("trusted"), "text")))
 
