@@ -27,7 +27,7 @@ _SPACED = re.compile("|".join(f" ?{unit}" for unit in _UNITS) + f"|[{_BLANK}]+(?
 _WORD = re.compile("|".join(_UNITS))
 
 #: Distinct pieces kept by a worker; a full cache is emptied.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 1_500_000
 
 _encoders: dict[str, "Encoder"] = {}
 
