@@ -23,7 +23,7 @@ def field_map(line: Column) -> Column:
 
     Duplicate keys are kept, so :func:`is_clean_object` can reject them.
     """
-    return F.from_json(line, FIELD_MAP)
+    return F.from_json(line, FIELD_MAP, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def is_clean_object(line: Column, fields: Column) -> Column:

@@ -64,11 +64,9 @@ def rescue_json(lines: DataFrame, schema: T.StructType, date_format: str | None
         typed.append(F.when(ok, value).alias(f.name))
         failed.append((f.name, text, text.isNotNull() & value.isNull()))
     rescued = jsonf.rescue_entries(m, [f.name for f in schema.fields], failed)
-    return parsed.select(
-        *keep, *typed,
-        F.when(ok, rescued).alias(RESCUED),
-        F.when(~ok, F.col("__line")).alias(CORRUPT),
-    )
+    row = F.struct(*typed, F.when(ok, rescued).alias(RESCUED), F.when(~ok, F.col("__line")).alias(CORRUPT))
+    # A generator keeps later filters above the parse, which they would repeat below it.
+    return parsed.select(*keep, F.inline(F.array(row)))
 
 
 def read_json_permissive(lines: DataFrame, schema: T.StructType, corrupt_col: str = "_rescued_data",

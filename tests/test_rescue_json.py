@@ -119,3 +119,16 @@ def test_matches_brute_force_on_landed_orders(spark, small):
 @pytest.mark.parametrize("line", ['{"a":1}', '{"orderid":"x","order_amount":1e309}'])
 def test_odd_values_never_raise(spark, line):
     rescue.rescue_json(_lines(spark, [line]), SCHEMA).collect()
+
+
+def test_invalid_json_is_corrupt(spark):
+    # Made-up lines that lenient JSON readers accept.
+    bad = ["{'orderid':'x'}", '{"orderid":"x","order_amount":NaN}']
+    rows = rescue.rescue_json(_lines(spark, bad), SCHEMA).collect()
+    assert sorted(r["_corrupt_record"] for r in rows) == sorted(bad)
+
+
+def test_filter_does_not_repeat_the_parse(spark):
+    parsed = rescue.rescue_json(_lines(spark, GOLDEN), SCHEMA).filter("_rescued IS NOT NULL")
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
