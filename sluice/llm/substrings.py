@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import documents, kept, text_key
+from sluice.llm.tables import documents, kept
 from sluice.llm.words import Words, mixed, slices, words
 
 #: A cut is the lowest value among this many neighbouring words.
@@ -61,7 +61,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(own), batch.column(1).take(own), pa.array((starts - found.bounds[owner]).astype(np.int32)),
                  pa.array(sizes.astype(np.int32)), pa.array(digests.view(np.int64))],
-                names=["doc_id", "text_key", "first_word", "words", "digest"])
+                names=["doc_id", "version", "first_word", "words", "digest"])
 
 
 def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
@@ -73,17 +73,21 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     passage's ends may miss up to eleven words.  Null and empty texts have none.  Rows equal
     in doc_id and text are one document.  A null doc_id comes first in order.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), F.col("text").cast("string").alias("text"))
-    chunks = kept(rows.mapInArrow(_chunks, "doc_id long, text_key long, first_word int, words int, digest long"), "chunks")
-    place = F.struct("doc_id", "text_key", "first_word")
-    repeated = (chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .filter(F.col("first") != F.col("last")).select("digest", "first"))
-    found = (chunks.join(repeated, "digest").withColumn("original", place == F.col("first"))
-             .select("doc_id", "text_key", "first_word", "words", "original", F.col("first.doc_id").alias("first_doc_id")).distinct())
-    along = Window.partitionBy("text_key", "doc_id").orderBy("first_word")
+    # Rows that share a doc_id are told apart by a short hash of their texts, as these columns cross the network for every chunk.
+    text = F.col("text").cast("string")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("version"), text.alias("text"))
+    chunks = kept(rows.mapInArrow(_chunks, "doc_id long, version int, first_word int, words int, digest long"), "chunks")
+    spot = F.xxhash64("doc_id", "version", "first_word")
+    digests = chunks.groupBy("digest").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).filter("a < b").select("digest")
+    repeated = kept(chunks.join(digests, "digest", "left_semi"), "repeated-chunks").distinct()
+    place = F.struct("doc_id", "version", "first_word")
+    found = (repeated.join(repeated.groupBy("digest").agg(F.min(place).alias("first")), "digest")
+             .select("doc_id", "version", "first_word", "words", (place == F.col("first")).alias("original"),
+                     F.col("first.doc_id").alias("first_doc_id")))
+    along = Window.partitionBy("doc_id", "version").orderBy("first_word")
     broken = F.lag(F.col("first_word") + F.col("words")).over(along).eqNullSafe(F.col("first_word"))
     return (found.withColumn("opens", (~broken).cast("int")).withColumn("passage", F.sum("opens").over(along))
-            .groupBy("text_key", "doc_id", "passage")
+            .groupBy("doc_id", "version", "passage")
             .agg(F.min("first_word").alias("first_word"), F.sum("words").alias("words"),
                  F.min_by("first_doc_id", "first_word").alias("first_doc_id"), F.bool_and("original").alias("original"))
             .filter(F.col("words") >= least).select("doc_id", "first_word", "words", "first_doc_id", "original"))
