@@ -3,8 +3,9 @@
 A document's set is its distinct runs of words.  The smallest hashes of the set
 are its sketch.  Two sets as similar as asked share most of their sketches, so
 they share one of the values that are rarest in the corpus: inverted lists of
-those values give the candidates.  The sketch of a pair's union estimates its
-similarity and drops the clearly different; the full sets decide on the rest.
+those values give the candidates that sizes and parities leave possible.  The
+sketch of a pair's union estimates its similarity and drops the clearly
+different; the full sets decide on the rest.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.similar import classes, similar_members
+from sluice.llm.similar import classes, may_be_similar, parities, parity_columns, similar_members
 from sluice.llm.tables import documents, kept, text_key
 from sluice.llm.words import shingles, slices, words
 
@@ -25,6 +26,8 @@ from sluice.llm.words import shingles, slices, words
 SKETCH = 64
 #: Of 64 sketch values, sets of similarity 0.8 share 51 on average, and fewer than this about once in a million pairs.
 SHARED = 35
+#: 64-bit integers of a set's parity.
+PARITY = 4
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -43,11 +46,13 @@ def _identity(values: np.ndarray) -> int:
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(len(s), _identity(s), s[:SKETCH]) for s in _sets(batch.column(1), width)]
+        found = [(len(s), _identity(s), s[:SKETCH], parities(s.view(np.uint64), np.array([0, len(s)]), PARITY)[0])
+                 for s in _sets(batch.column(1), width)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(2), pa.array([f[0] for f in found], pa.int64()),
-             pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.list_(pa.int64()))],
-            names=["doc_id", "text_key", "n_shingles", "item", "sketch"])
+             pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.list_(pa.int64())),
+             pa.array([f[3] for f in found], pa.list_(pa.int64()))],
+            names=["doc_id", "text_key", "n_shingles", "item", "sketch", "parity"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -72,10 +77,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        text_key().alias("text_key"))
     sketches = kept(rows.mapInArrow(partial(_sketch, width=width), (
-        "doc_id long, text_key long, n_shingles long, item long, sketch array<long>")), "sketches")
+        "doc_id long, text_key long, n_shingles long, item long, sketch array<long>, parity array<long>")), "sketches")
     sets = kept(sketches.filter("n_shingles > 0").groupBy("item").agg(
-        F.min(F.struct("text_key", "n_shingles", "sketch")).alias("s"), F.min("doc_id").alias("low"))
-        .select("item", F.col("s.text_key").alias("text_key"), F.col("s.n_shingles").alias("size"), "s.sketch", "low"), "sets")
+        F.min(F.struct("text_key", "n_shingles", "sketch", "parity")).alias("s"), F.min("doc_id").alias("low"))
+        .select("item", F.col("s.text_key").alias("text_key"), F.col("s.n_shingles").alias("size"), "s.sketch", "s.parity", "low"), "sets")
     values = sets.select("item", "size", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").count().filter("count > 1")
     ranked = (values.join(shared, "value", "left").groupBy("item", "size")
@@ -83,8 +88,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # A set this small and all that are like it lie whole in their sketches.
     least = F.when(F.col("size") * 100 <= SKETCH * percent, F.ceil(F.col("size") * percent / 100)).otherwise(SHARED)
     rarest = F.slice("values", F.lit(1), (F.size("values") - least + 1).cast("int"))
-    listed = kept(ranked.select("item", "size", F.aggregate("values", F.lit(0).cast("long"), lambda n, v: n + v["count"]).alias("weight"),
-                                F.transform(F.filter(rarest, lambda v: v["count"] > 1), lambda v: v["value"]).alias("keys")), "listed")
+    listed = ranked.select("item", F.transform(F.filter(rarest, lambda v: v["count"] > 1), lambda v: v["value"]).alias("keys"))
+    postings = kept(listed.filter(F.size("keys") > 0).join(sets.select("item", "size", *parity_columns(PARITY)), "item")
+                    .select(F.explode("keys").alias("key"), "item", "size", *[f"parity{k}" for k in range(PARITY)]), "postings")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a = sets.select(F.col("item").alias("a"), F.col("sketch").alias("of_a"))
@@ -92,20 +98,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, SKETCH)
         alike = F.size(F.array_intersect(F.array_intersect(union, "of_a"), "of_b"))
         likely = kept(pairs.join(a, "a").join(b, "b").filter(alike * SKETCH >= F.size(union) * SHARED).select("a", "b"), "candidates")
-        owners = (likely.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-                  .join(sets.select("item", "text_key"), "item"))
+        # Written first, so that Spark knows its size and sends it to the texts where it is small.
+        owners = kept(likely.select(F.explode(F.array("a", "b")).alias("item")).distinct()
+                      .join(sets.select("item", "text_key"), "item"), "owners")
         members = kept(rows.join(owners, "text_key").select("item", "text")
                        .mapInArrow(partial(_full_sets, width=width), "item long, members array<long>")
                        .dropDuplicates(["item"]), "members")
         return similar_members(likely, members, percent)
 
-    found = classes(listed.select(F.explode("keys").alias("key"), "item", "size", "weight"),
-                    lambda x, y: F.least(x("size"), y("size")) * 100 >= F.greatest(x("size"), y("size")) * percent, confirmed)
+    found = classes(postings, lambda x, y: may_be_similar(x, y, percent, PARITY), confirmed)
     named = sets.join(found, F.col("item") == F.col("node"), "left").select("item", "low", F.coalesce("root", "item").alias("root"))
     smallest = named.groupBy("root").agg(F.min("low").alias("component_id"))
     by_set = named.join(smallest, "root").select("item", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (sketches.drop("sketch").join(by_set, "item", "left")
+    return (sketches.drop("sketch", "parity").join(by_set, "item", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.col("doc_id").eqNullSafe(component).alias("kept"), "text_key"))
 

@@ -2,10 +2,14 @@
 
 Every set posts a few keys so chosen that two similar sets share one.  Pairs
 within a key's list are never all written out.  First each set is compared with
-the most typical of its list, which joins groups of near copies around what they
-were copied from; then only pairs whose sets are still in different classes are
-compared.  A link left out this
-way lies inside one class, so the classes are those of all links.
+one member of its list, drawn anew for each list.  Near copies share many lists,
+so this joins almost all of a group.  Then only pairs whose sets are still in
+different classes are compared.  A link left out this way lies inside one class,
+so the classes are those of all links.
+
+Sizes and parities rule out most pairs within the join.  A parity tells for each
+of some buckets whether an odd number of members falls into it, so two sets
+differ in at least as many members as their parities differ in bits.
 """
 
 from __future__ import annotations
@@ -41,17 +45,36 @@ def components(links: DataFrame) -> DataFrame:
                  .unionByName(lowest.select("a", F.col("low").alias("b"))))
 
 
+def parities(hashes: np.ndarray, starts: np.ndarray, longs: int) -> np.ndarray:
+    """Parity of each non-empty set ``hashes[starts[i]:starts[i + 1]]`` over 64 buckets in each of ``longs`` integers."""
+    if not len(hashes):
+        return np.zeros((len(starts) - 1, longs), dtype=np.int64)
+    bits, part = np.uint64(1) << (hashes >> np.uint64(58)), (hashes >> np.uint64(40)) % np.uint64(longs)
+    return np.stack([np.bitwise_xor.reduceat(np.where(part == k, bits, np.uint64(0)), starts[:-1]) for k in range(longs)], axis=1).view(np.int64)
+
+
+def parity_columns(longs: int) -> list[Column]:
+    """The integers of the column ``parity`` as columns of their own, which take less room in a shuffle."""
+    return [F.col("parity")[k].alias(f"parity{k}") for k in range(longs)]
+
+
+def may_be_similar(x: Callable[[str], Column], y: Callable[[str], Column], percent: int, longs: int) -> Column:
+    """Whether size and parity leave room for a similarity of ``percent`` per cent; no pair that has it fails."""
+    a, b = x("size"), y("size")
+    apart = sum((F.bit_count(x(f"parity{k}").bitwiseXOR(y(f"parity{k}"))) for k in range(longs)), F.lit(0))
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (apart * (100 + percent) <= (a + b) * (100 - percent))
+
+
 def classes(postings: DataFrame, compatible: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
             confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Classes of sets that confirmed links connect, (node, root); a set without a link is in none.
 
-    ``postings`` has key, item, weight (higher for sets that share more with
-    others) and what ``compatible`` compares: a cheap test of two postings that
-    no linked pair fails.  ``confirmed`` keeps the linked
+    ``postings`` has key, item and what ``compatible`` compares: a cheap test of
+    two postings that no linked pair fails.  ``confirmed`` keeps the linked
     ones of candidate pairs (a, b).
     """
-    values = [c for c in postings.columns if c not in ("key", "weight")]
-    first = (postings.groupBy("key").agg(F.max(F.struct("weight", *values)).alias("first"),
+    values = [c for c in postings.columns if c != "key"]
+    first = (postings.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "item").alias("turn"), *values)).alias("first"),
                                          F.min("item").alias("low"), F.max("item").alias("high")).filter("low < high"))
     to_first = (postings.join(first, "key").filter(F.col("item") != F.col("first.item"))
                 .filter(compatible(F.col, lambda c: F.col("first." + c)))
