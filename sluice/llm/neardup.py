@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.similar import classes, may_be_similar, parities, parity_columns, similar_members
+from sluice.llm.similar import classes, may_be_similar, parities, parity_columns, posted, similar_members
 from sluice.llm.tables import documents, kept, text_key
 from sluice.llm.words import shingles, slices, words
 
@@ -89,8 +89,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     least = F.when(F.col("size") * 100 <= SKETCH * percent, F.ceil(F.col("size") * percent / 100)).otherwise(SHARED)
     rarest = F.slice("values", F.lit(1), (F.size("values") - least + 1).cast("int"))
     listed = ranked.select("item", F.transform(F.filter(rarest, lambda v: v["count"] > 1), lambda v: v["value"]).alias("keys"))
-    postings = kept(listed.filter(F.size("keys") > 0).join(sets.select("item", "size", *parity_columns(PARITY)), "item")
-                    .select(F.explode("keys").alias("key"), "item", "size", *[f"parity{k}" for k in range(PARITY)]), "postings")
+    postings = kept(posted(listed.filter(F.size("keys") > 0).join(sets.select("item", "size", *parity_columns(PARITY)), "item")).drop("at"),
+                    "postings")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a = sets.select(F.col("item").alias("a"), F.col("sketch").alias("of_a"))

@@ -15,6 +15,8 @@ differ in at least as many members as their parities differ in bits.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -65,15 +67,22 @@ def may_be_similar(x: Callable[[str], Column], y: Callable[[str], Column], perce
     return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (apart * (100 + percent) <= (a + b) * (100 - percent))
 
 
+def posted(sets: DataFrame) -> DataFrame:
+    """A posting for each non-null key in ``keys`` of a set: key, its place ``at``, and the two keys before it."""
+    each = sets.select("*", F.posexplode("keys").alias("at", "key")).filter("key is not null")
+    return each.withColumns({f"before{k}": F.get("keys", F.col("at") - k) for k in (1, 2)}).drop("keys")
+
+
 def classes(postings: DataFrame, compatible: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
             confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Classes of sets that confirmed links connect, (node, root); a set without a link is in none.
 
-    ``postings`` has key, item and what ``compatible`` compares: a cheap test of
-    two postings that no linked pair fails.  ``confirmed`` keeps the linked
-    ones of candidate pairs (a, b).
+    ``postings``, as ``posted`` makes them from keys in one order for all sets,
+    also has item and what ``compatible`` compares: a cheap test of two postings
+    that no linked pair fails.  ``confirmed`` keeps the linked ones of candidate
+    pairs (a, b).
     """
-    values = [c for c in postings.columns if c != "key"]
+    values = [c for c in postings.columns if c not in ("key", "before1", "before2")]
     first = (postings.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "item").alias("turn"), *values)).alias("first"),
                                          F.min("item").alias("low"), F.max("item").alias("high")).filter("low < high"))
     to_first = (postings.join(first, "key").filter(F.col("item") != F.col("first.item"))
@@ -83,11 +92,13 @@ def classes(postings: DataFrame, compatible: Callable[[Callable[[str], Column],
     joined = components(links)
 
     posted = (postings.join(joined, F.col("item") == F.col("node"), "left")
-              .select("key", *values, F.coalesce("root", "item").alias("root")))
+              .select("key", "before1", "before2", *values, F.coalesce("root", "item").alias("root")))
     mixed = posted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
     open_lists = posted.join(mixed, "key", "left_semi")
     x, y = open_lists.alias("x"), open_lists.alias("y")
-    across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root"))
+    # A pair that shares a key just before this one comes from that key's list; the first key it shares always gives it.
+    earlier = reduce(or_, (F.coalesce(F.col(f"x.before{i}") == F.col(f"y.before{j}"), F.lit(False)) for i in (1, 2) for j in (1, 2)))
+    across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & (F.col("x.item") < F.col("y.item")) & ~earlier
                      & compatible(lambda c: F.col("x." + c), lambda c: F.col("y." + c)))
               .select(F.col("x.item").alias("a"), F.col("y.item").alias("b")).distinct())
     return components(links.unionByName(kept(confirmed(across), "links")))
