@@ -9,6 +9,8 @@ otherwise, so a NULL result from non-NULL text means "failed cast".
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,14 +41,31 @@ def date_or_null(text: Column, fmt: str = DEFAULT_DATE_FORMAT) -> Column:
     return F.when(F.date_format(value, fmt) == text, value)
 
 
+# Parts of a date-time pattern: quoted text, a run of one letter, or other characters.
+PATTERN_PART = re.compile(r"'([^']*)'|(([A-Za-z])\3*)|[^A-Za-z']+")
+
+
+def _text_shape(fmt: str) -> str:
+    """Regular expression of texts with as many digits as the pattern has letters; names and zones match anything."""
+    def shape(part: re.Match) -> str:
+        quoted, run, letter = part.groups()
+        if run is None:
+            return re.escape(part[0] if quoted is None else quoted or "'")
+        if letter not in "yuMdHhmsS" or letter == "M" and len(run) > 2:
+            return ".+"
+        return f"[0-9]{{{len(run)}}}" if len(run) > 1 else "[0-9]+"
+    return f"^{PATTERN_PART.sub(shape, fmt)}$"
+
+
 def timestamp_or_null(text: Column, fmt: str = DEFAULT_TIMESTAMP_FORMAT) -> Column:
-    """Timestamp read with ``fmt`` in the session time zone; the whole text must fit.
+    """Timestamp read with ``fmt``, in UTC unless the pattern has a zone; the whole text must fit.
 
-    Parsing then formatting back must give the same text, which rejects
-    trailing characters and fraction digits the pattern does not have.
+    The reader alone would accept fewer fraction digits than the pattern has.
     """
-    value = F.try_to_timestamp(text, F.lit(fmt))
-    return F.when(F.date_format(value, fmt) == text, value)
+    zoned = any(run[0] in "VzOXxZ" for _, run, _ in PATTERN_PART.findall(fmt) if run)
+    value = (F.try_to_timestamp(text, F.lit(fmt)) if zoned
+             else F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{fmt} xx")))
+    return F.when(text.rlike(_text_shape(fmt)), value)
 
 
 def cast_text(text: Column, dtype: T.DataType, date_format: str | None = None,
@@ -65,7 +84,7 @@ def cast_text(text: Column, dtype: T.DataType, date_format: str | None = None,
         return date_or_null(text, date_format or DEFAULT_DATE_FORMAT)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         value = timestamp_or_null(text, timestamp_format or DEFAULT_TIMESTAMP_FORMAT)
-        return value if isinstance(dtype, T.TimestampType) else value.cast(dtype)
+        return value if isinstance(dtype, T.TimestampType) else F.convert_timezone(None, F.lit("UTC"), value.cast(dtype))
     if isinstance(dtype, T.BooleanType):
         low = F.lower(F.trim(text))
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))

@@ -15,27 +15,28 @@ from pyspark.sql import types as T
 
 from sluice.functions.casts import cast_text, double_or_null
 
-FIELD_MAP = T.MapType(T.StringType(), T.StringType())
+WHOLE = "record map<string,string>, mark bigint"
 
 
 def field_map(line: Column) -> Column:
-    """Top-level fields of a JSON object line as text, NULL when the line is not an object.
+    """Top-level fields of a JSON object line as text, NULL when the line is not exactly one object.
 
     Duplicate keys are kept, so :func:`is_clean_object` can reject them.
-    """
-    return F.from_json(line, FIELD_MAP, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
+    ``from_json`` ignores text after the value it reads.  So the line is read as
+    the first member of an object whose second, a hash of the line, must follow.
+    """
+    mark = F.xxhash64(line)
+    text = F.concat(F.lit('{"record":'), line, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
+    whole = F.from_json(text, WHOLE, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # The filter names the parsed value once, so it is parsed once.
+    return F.get(F.filter(F.array(whole), lambda w: w["mark"] == mark), F.lit(0))["record"]
 
-def is_clean_object(line: Column, fields: Column) -> Column:
-    """True when the line is exactly one JSON object with no repeated key.
 
-    ``from_json`` stops at the closing brace, so text after it is checked by
-    requiring the line to end with the brace.
-    """
+def is_clean_object(fields: Column) -> Column:
+    """True when ``fields``, as :func:`field_map` gives them, are those of an object with no repeated key."""
     keys = F.map_keys(fields)
-    return (fields.isNotNull()
-            & line.rlike(r"^\s*\{[\s\S]*\}\s*$")
-            & (F.size(keys) == F.size(F.array_distinct(keys))))
+    return fields.isNotNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
 
 
 def json_number_or_null(text: Column) -> Column:

@@ -59,17 +59,22 @@ def keyed_merge(target: DataFrame, source: DataFrame, keys: list[str],
     unmatched source rows are inserted; unmatched target rows stay.
 
     A target row matches when all ``keys`` and ``extra_match`` columns are
-    equal (``=``, so NULL never matches).  The source must hold at most one
-    row per match.
+    equal (``=``, so NULL never matches).  A target row that several source
+    rows match is an error.
     """
     on = keys + list(extra_match or [])
     cols = target.columns
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in cols])
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in cols]).withColumn("__hit", F.lit(True))
     cond = reduce(lambda a, b: a & b, [F.col(f"t_{c}") == F.col(f"s_{c}") for c in on])
-    joined = t.join(s, cond, "left")
-    updated = joined.select(*[F.when(F.col("__hit"), F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c)
-                              for c in cols])
+    has_key = reduce(lambda a, b: a & b, [F.col(f"s_{c}").isNotNull() for c in on])
+    rest = [c for c in s.columns if c not in {f"s_{c}" for c in on}]
+    by_key = (s.filter(has_key).groupBy(*[f"s_{c}" for c in on])
+              .agg(F.count("*").alias("__n"), F.any_value(F.struct(*rest)).alias("__r")).select("*", "__r.*").drop("__r"))
+    joined = t.join(by_key, cond, "left")
+    several = F.raise_error(F.lit(f"several source rows match one target row on {', '.join(on)}"))
+    hit = F.when(F.col("__n") > 1, several.cast("boolean")).otherwise(F.col("__hit"))
+    updated = joined.select(*[F.when(hit, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in cols])
     inserted = s.join(t, cond, "left_anti").select(*[F.col(f"s_{c}").alias(c) for c in cols])
     return updated.unionByName(inserted)
 

@@ -48,16 +48,13 @@ def rescue_json(lines: DataFrame, schema: T.StructType, date_format: str | None
 
     The line is parsed once into a field map in its own projection; the
     optimizer keeps that projection apart because the map is used many times.
-    A filter on the output is still pushed below it and re-derives what it
-    tests, so jobs that split rows by validity write one partitioned output
-    instead of filtering twice.
     """
     keep = _key_cols(lines, keep)
     line = F.col(line_col)
     parsed = (lines.filter(~csvf.is_blank(line))
               .select(*keep, line.alias("__line"), jsonf.field_map(line).alias("__m")))
     m = F.col("__m")
-    ok = jsonf.is_clean_object(F.col("__line"), m)
+    ok = jsonf.is_clean_object(m)
     typed, failed = [], []
     for f in schema.fields:
         text, value = jsonf.typed_field(m, f.name, f.dataType, date_format, timestamp_format)
@@ -83,10 +80,9 @@ def read_json_permissive(lines: DataFrame, schema: T.StructType, corrupt_col: st
     line = F.col(line_col)
     v = F.try_parse_json(line)
     parsed = (lines.filter(~csvf.is_blank(line))
-              .select(*keep, line.alias("__line"), v.alias("__v")))
+              .select(*keep, line.alias("__line"), v.alias("__v"), jsonf.field_map(line).alias("__m")))
     v = F.col("__v")
-    ok = (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-          & F.col("__line").rlike(r"^\s*\{[\s\S]*\}\s*$"))
+    ok = v.isNotNull() & jsonf.is_clean_object(F.col("__m"))
     values = []
     for f in schema.fields:
         path = f"$.{f.name}"
@@ -146,8 +142,8 @@ def rescue_csv(lines: DataFrame, schema: T.StructType, date_format: str | None =
     unknown header name goes to ``_rescued``, as does every failed cast.
     ``extra_columns`` instead become STRING columns after the declared ones
     (schema merging).  ``_corrupt_record`` holds the line when its field count
-    differs from its header, or also on a failed cast with
-    ``corrupt_on_cast``; fields present are still bound.
+    differs from its header, when two values to rescue have one header name,
+    or also on a failed cast with ``corrupt_on_cast``; fields present are still bound.
 
     The header of each file is joined to its lines on ``source_file``: one
     small row per file, broadcast when its measured size allows.  Lines read
@@ -175,7 +171,7 @@ def rescue_csv(lines: DataFrame, schema: T.StructType, date_format: str | None =
         failed.append((f.name, text, text.isNotNull() & value.isNull()))
     for name in extra_columns:
         out_cols.append(csvf.field_by_name(header, fields, name).alias(name))
-    count_differs = F.coalesce(F.size(fields) != F.size(header), F.lit(True))
+    bad = F.coalesce(F.size(fields) != F.size(header), F.lit(True))
     cols = [*keep, *out_cols]
     if rescue_unknown:
         known = F.array(*[F.lit(n) for n in declared + extra_columns])
@@ -187,8 +183,10 @@ def rescue_csv(lines: DataFrame, schema: T.StructType, date_format: str | None =
                       for n, t, flag in failed]),
             lambda e: e.isNotNull())
         entries = F.array_sort(F.concat(pairs, failures))
-        cols.append(F.when(F.size(entries) > 0, F.map_from_entries(entries)).alias(RESCUED))
-    bad = count_differs
+        names = F.transform(entries, lambda e: e["key"])
+        repeated = F.size(F.array_distinct(names)) < F.size(names)
+        cols.append(F.when((F.size(entries) > 0) & ~repeated, F.map_from_entries(entries)).alias(RESCUED))
+        bad = bad | repeated
     if corrupt_on_cast:
         for _, _, flag in failed:
             bad = bad | flag
@@ -264,7 +262,7 @@ def rescued_as_json(parsed: DataFrame, keep: list[str]) -> DataFrame:
 def parse_rescued_text(parsed: DataFrame, col: str, out: str = "rescued_fields") -> DataFrame:
     """Turn raw record text into a field map; NULL unless it is one clean JSON object."""
     m = jsonf.field_map(F.col(col))
-    return parsed.withColumn(out, F.when(jsonf.is_clean_object(F.col(col), m), m))
+    return parsed.withColumn(out, F.when(jsonf.is_clean_object(m), m))
 
 
 def rescued_key_counts(parsed: DataFrame, declared: list[str]) -> DataFrame:

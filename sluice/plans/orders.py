@@ -286,7 +286,7 @@ def standardized_orders(lines: DataFrame) -> DataFrame:
     Other fields are ignored; an unreadable date or amount becomes NULL.
     """
     m = jsonf.field_map(F.col("line"))
-    clean = F.when(jsonf.is_clean_object(F.col("line"), m), m)
+    clean = F.when(jsonf.is_clean_object(m), m)
     fields = lines.filter(~F.col("line").rlike(r"^\s*$")).select(clean.alias("__m"))
 
     def text(key: str):
