@@ -54,6 +54,10 @@ class Ledger:
     spark: SparkSession
     path: str
 
+    def open(self, seed: DataFrame | None = None) -> "Ledger":
+        """The ledger as earlier loads left it, or a new one with the rows of ``seed``."""
+        return self if tables.data_files(self.spark, self.path) else self.create(seed)
+
     def create(self, seed: DataFrame | None = None) -> "Ledger":
         rows = seed.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]) \
             if seed is not None else self.spark.createDataFrame([], LEDGER_SCHEMA)
@@ -111,13 +115,18 @@ def header_drift(lines: DataFrame, known: list[str]) -> DataFrame:
 def load_files(spark: SparkSession, feed: Feed, feed_config: DataFrame, listing: DataFrame,
                lines: DataFrame, target_table: str, target_root: str, ledger: Ledger,
                now: dt.datetime, force: bool = False, merge_schema: bool = False,
-               recursive: bool = False, validate: bool = False) -> DataFrame:
+               recursive: bool = False, validate: bool = False, ledger_name: str | None = None) -> DataFrame:
     """Load the feed's new files into ``target_table``; one report row per file taken.
 
+    The ledger knows the target as ``ledger_name``, by default ``target_table``.
+
     The report has ``source_file``, ``n_rows`` (rows appended) and ``n_bad``
     (rows with ``_corrupt_record``); a dry run adds ``would_raise``.
     """
-    files = candidate_files(listing, feed_config, feed, ledger, target_table, recursive, force)
+    ledger_name = ledger_name or target_table
+    if not validate:
+        tables.require_location(spark, target_table, target_root)
+    files = candidate_files(listing, feed_config, feed, ledger, ledger_name, recursive, force)
     chosen = lines.join(files.select(F.col("file_path").alias("source_file")), "source_file", "left_semi")
     schema = feed.schema(spark)
     declared = [f.name for f in schema.fields]
@@ -155,8 +164,8 @@ def load_files(spark: SparkSession, feed: Feed, feed_config: DataFrame, listing:
     load_id = ledger.next_load_id()
     out = f"{target_root.rstrip('/')}/load_id={load_id}"
     parsed.write.mode("overwrite").parquet(out)
-    ledger.append(files, target_table, load_id, now)
-    _register_target(spark, target_table, target_root)
+    ledger.append(files, ledger_name, load_id, now)
+    _register_target(spark, target_table, target_root, parsed.schema)
     return _report(spark.read.parquet(out), files)
 
 
@@ -169,12 +178,17 @@ def _target_columns(spark: SparkSession, target_table: str) -> list[str]:
     return spark.read.table(target_table).columns
 
 
-def _register_target(spark: SparkSession, target_table: str, target_root: str) -> None:
+def _register_target(spark: SparkSession, target_table: str, target_root: str, loaded: T.StructType) -> None:
+    """Define the target on its first load; later loads add their new columns and their partition."""
     tables.ensure_namespace(spark, target_table)
+    name = tables.quote_name(target_table)
     if tables.table_exists(spark, target_table):
-        spark.sql(f"DROP TABLE {tables.quote_name(target_table)}")
-    spark.sql(f"CREATE TABLE {tables.quote_name(target_table)} USING parquet "
-              f"OPTIONS (mergeSchema 'true') LOCATION '{target_root}'")
+        present = _target_columns(spark, target_table)
+        new = [f"`{f.name}` {f.dataType.simpleString()}" for f in loaded.fields if f.name not in present]
+        if new:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet OPTIONS (mergeSchema 'true') LOCATION '{target_root}'")
     spark.catalog.recoverPartitions(target_table)
     spark.catalog.refreshTable(target_table)
 

@@ -47,22 +47,49 @@ def table_location(spark: SparkSession, table: str) -> str | None:
     return None
 
 
+def require_location(spark: SparkSession, table: str, path: str) -> None:
+    """Raise when ``table`` exists but keeps its rows elsewhere than in ``path``."""
+    def plain(location: str) -> str:
+        return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location).toUri().getPath()
+
+    location = table_location(spark, table)
+    if location is not None and plain(location) != plain(path):
+        raise ValueError(f"table {table} is kept in {location}, not in {path}")
+
+
+def _has_columns(spark: SparkSession, table: str, schema: T.StructType) -> bool:
+    """Whether ``table`` is unpartitioned with just these columns."""
+    def shape(s: T.StructType) -> list:
+        return [(f.name, f.dataType.simpleString()) for f in s.fields]
+
+    return (shape(spark.read.table(table).schema) == shape(schema)
+            and not any(c.isPartition for c in spark.catalog.listColumns(table)))
+
+
 def register_table(spark: SparkSession, table: str, path: str, replace: bool = True,
-                   partitioned: bool = False, schema: T.StructType | None = None) -> None:
+                   partitioned: bool = False, schema: T.StructType | None = None,
+                   partition_by: str | None = None) -> None:
     """Point a catalog name at a Parquet folder.
 
-    With ``replace`` an existing name is dropped first (its files stay);
-    otherwise an existing name is left as it is.  Partitioned folders get
-    their partitions recovered so that filters can prune them.
+    With ``replace`` an existing name is pointed at the new folder (the old files
+    stay): in one catalog step where the columns are the same, else by
+    defining the name anew.  Otherwise an existing name is left as it is.
+    Partitioned folders get their partitions recovered so that filters can prune them;
+    with ``schema`` and ``partition_by`` the caller adds them one by one.
     """
     ensure_namespace(spark, table)
     if table_exists(spark, table):
         if not replace:
             return
+        if not partitioned and _has_columns(spark, table, schema or spark.read.parquet(path).schema):
+            spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return
         spark.sql(f"DROP TABLE {quote_name(table)}")
     if schema is not None:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {quote_name(table)} ({cols}) USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {quote_name(table)} ({cols}) USING parquet "
+                  + (f"PARTITIONED BY (`{partition_by}`) " if partition_by else "") + f"LOCATION '{path}'")
     else:
         spark.sql(f"CREATE TABLE {quote_name(table)} USING parquet LOCATION '{path}'")
     if partitioned:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.session import new_run_dir
 from sluice.sources.landed import LINE_TABLES, Feed, full_match, load_feed, read_table, relative_path
 
 # Run time used by jobs whose result must not depend on the clock.
@@ -24,17 +25,14 @@ def feed_lines(spark: SparkSession, base: str, f: Feed, recursive: bool = True)
     cond = rel.isNotNull() & full_match(rel, f.file_pattern)
     if not recursive:
         cond = cond & ~rel.contains("/")
-    return spread(lines.filter(cond))
+    return lines.filter(cond)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing at least one task per core.
+def place(spark: SparkSession, job: str, table: str, location: str | None) -> tuple[str, str]:
+    """Folder and table name of a job that adds to ``table``.
 
-    A small line table can arrive in fewer partitions than there are cores;
-    it is then spread round-robin.  Large inputs already have many more
-    partitions than cores and are left alone, so no shuffle is added at scale.
+    With a ``location`` both last: the next call goes on where this one stopped.
+    Without one the run has a folder and a table of its own, and leaves others alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    root = location.rstrip("/") if location else new_run_dir(spark, job)
+    return root, table if location else f"{table}_{root.rsplit('-', 1)[-1]}"

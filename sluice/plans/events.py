@@ -13,8 +13,7 @@ from sluice.functions import csv as csvf
 from sluice.functions.casts import timestamp_or_null
 from sluice.operators import incremental, layout, rescue, tables
 from sluice.operators.rescue import CORRUPT
-from sluice.plans.common import FIXED_RUN_TIME, feed, feed_lines
-from sluice.session import new_run_dir
+from sluice.plans.common import FIXED_RUN_TIME, feed, feed_lines, place
 from sluice.sources.files import read_files_as_lines, write_landing_files
 from sluice.sources.landed import LINE_TABLES, normalize_uri, read_table, select_files
 from sluice.streaming.sinks import run_available_now, run_until_idle
@@ -24,52 +23,55 @@ EVENT_COLUMNS = ["event_id", "event_time", "user_id", "event_type", "amount", "p
 
 
 class EventLoader:
-    """Incremental loads of the event feed into one target table and ledger of a run."""
+    """Incremental loads of the event feed into one target table, with its ledger.
 
-    def __init__(self, spark: SparkSession, base: str, job: str, seed_ledger: bool = False):
+    With a ``location`` they are ``bronze.events`` and the ledger kept there, which
+    later calls go on with; without one they are the run's own.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, job: str, seed_ledger: bool = False, location: str | None = None):
         self.spark, self.base = spark, base
-        self.root = new_run_dir(spark, job)
+        self.root, self.table = place(spark, job, TARGET, location)
         self.feed_config = read_table(spark, base, "feed_config")
         self.feed = feed(spark, base, "events")
         self.lines = read_table(spark, base, LINE_TABLES["events"])
         self.landed = read_table(spark, base, "landed_files")
         seed = read_table(spark, base, "load_ledger") if seed_ledger else None
-        self.ledger = incremental.Ledger(spark, f"{self.root}/ledger").create(seed)
+        self.ledger = incremental.Ledger(spark, f"{self.root}/ledger").open(seed)
         self.target_root = f"{self.root}/bronze_events"
-        if tables.table_exists(spark, TARGET):
-            spark.sql(f"DROP TABLE {TARGET}")
 
-    def listing(self, wave: int) -> DataFrame:
-        return self.landed.filter(F.col("arrival_wave") <= wave)
+    def waves(self) -> list[int | None]:
+        """Arrival waves of the feed's files in order; None, if some have no wave, comes last."""
+        files = select_files(self.landed, self.feed_config, feeds=[self.feed.feed_name])
+        return [r[0] for r in files.select("arrival_wave").distinct().orderBy(F.col("arrival_wave").asc_nulls_last()).collect()]
+
+    def listing(self, wave: int | None) -> DataFrame:
+        """Files landed up to a wave; all files without one."""
+        return self.landed if wave is None else self.landed.filter(F.col("arrival_wave") <= wave)
 
-    def load(self, wave: int, force: bool = False, merge_schema: bool = False,
+    def load(self, wave: int | None = None, force: bool = False, merge_schema: bool = False,
              validate: bool = False, recursive: bool = False,
              now: dt.datetime = FIXED_RUN_TIME) -> DataFrame:
         report = incremental.load_files(
-            self.spark, self.feed, self.feed_config, self.listing(wave), self.lines, TARGET,
+            self.spark, self.feed, self.feed_config, self.listing(wave), self.lines, self.table,
             self.target_root, self.ledger, now, force=force, merge_schema=merge_schema,
-            recursive=recursive, validate=validate)
+            recursive=recursive, validate=validate, ledger_name=TARGET)
         return report
 
     def target_rows(self) -> DataFrame:
-        if not tables.table_exists(self.spark, TARGET):
+        if not tables.table_exists(self.spark, self.table):
             return self.spark.createDataFrame([], "source_file STRING")
-        return self.spark.read.table(TARGET)
+        return self.spark.read.table(self.table)
 
 
-def events_incremental_file_load(spark: SparkSession, base: str) -> DataFrame:
+def events_incremental_file_load(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Append event files of waves 0-1 that the ledger does not hold; rows and bad rows per file."""
-    loader = EventLoader(spark, base, "events_incremental_file_load", seed_ledger=True)
-    report = loader.load(wave=1)
-    again = loader.load(wave=1)
-    if again.count() != 0:
-        raise AssertionError("a rerun with no new files loaded files again")
-    return report
+    return EventLoader(spark, base, "events_incremental_file_load", seed_ledger=True, location=location).load(wave=1)
 
 
-def events_incremental_load_dry_run(spark: SparkSession, base: str) -> DataFrame:
+def events_incremental_load_dry_run(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """What a wave-2 load would take, per file, without writing target or ledger."""
-    loader = EventLoader(spark, base, "events_incremental_load_dry_run", seed_ledger=True)
+    loader = EventLoader(spark, base, "events_incremental_load_dry_run", seed_ledger=True, location=location)
     return loader.load(wave=2, validate=True)
 
 
@@ -97,7 +99,7 @@ def load_merge_schema_evolution(spark: SparkSession, base: str) -> DataFrame:
 
 def merged_bronze(spark: SparkSession, base: str, job: str) -> EventLoader:
     loader = EventLoader(spark, base, job)
-    for wave in (0, 1, 2):
+    for wave in loader.waves():
         loader.load(wave=wave, merge_schema=True)
     return loader
 
@@ -105,8 +107,8 @@ def merged_bronze(spark: SparkSession, base: str, job: str) -> EventLoader:
 def load_force_reload(spark: SparkSession, base: str) -> DataFrame:
     """All waves loaded, then loaded again with ``force``: every file twice, rows doubled."""
     loader = EventLoader(spark, base, "load_force_reload")
-    loader.load(wave=2, merge_schema=True)
-    loader.load(wave=2, merge_schema=True, force=True)
+    loader.load(merge_schema=True)
+    loader.load(merge_schema=True, force=True)
     ledger = (loader.ledger.rows().filter(F.col("target_table") == TARGET)
               .groupBy(F.col("file_path").alias("source_file"))
               .agg(F.count(F.lit(1)).cast("int").alias("times_loaded")))
@@ -212,11 +214,10 @@ def clean_events(bronze: DataFrame) -> DataFrame:
 def events_daily_gold(spark: SparkSession, base: str) -> DataFrame:
     """Clean events per UTC day and event type: events, users and amount; each event id once."""
     loader = merged_bronze(spark, base, "events_daily_gold")
-    rows = clean_events(loader.target_rows()).filter(
-        F.col("event_time").isNotNull() & F.col("event_id").isNotNull())
+    rows = clean_events(loader.target_rows()).filter(F.col("event_time").isNotNull())
     # One row per event id, the copy with the smallest (source_file, line_no);
     # min_by aggregates partially, so a hot user never lands in one task whole.
-    first = rows.groupBy("event_id").agg(F.min_by(
+    first = rows.filter(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.min_by(
         F.struct("event_time", "user_id", "event_type", "amount"),
         F.struct("source_file", "line_no")).alias("r")).select("event_id", "r.*")
     no_id = rows.filter(F.col("event_id").isNull()).select("event_id", "event_time", "user_id",
@@ -251,7 +252,7 @@ def zorder_cluster(spark: SparkSession, base: str, n_files: int = 16) -> DataFra
     rows = loader.target_rows().drop("load_id")
     path = f"{loader.root}/events_zorder/v-1"
     layout.zorder_write(spark, rows, ["user_id", "event_time"], path, n_files)
-    tables.register_table(spark, "bronze.events_clustered", path)
+    tables.register_table(spark, loader.table, path)
     ranges = layout.file_ranges(spark, path, ["user_id", "event_time"])
     # One row per written file: numbering them needs no partitioned window.
     return (ranges.withColumn("file_index", F.dense_rank().over(Window.orderBy("file")) - 1)

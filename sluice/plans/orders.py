@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from sluice.functions import json as jsonf
 from sluice.functions.casts import date_or_null, double_or_null
 from sluice.operators import quality, rescue, tables
 from sluice.operators.rescue import CORRUPT, RESCUED
-from sluice.plans.common import FIXED_RUN_TIME, feed, feed_lines
+from sluice.plans.common import FIXED_RUN_TIME, feed, feed_lines, place
 from sluice.session import new_run_dir
 from sluice.sources.landed import read_table
 
 ORDER_COLUMNS = ["orderid", "customer_id", "orderdate", "order_amount"]
+VALID_ORDERS, INVALID_ORDERS = "bronze.orders_valid", "bronze.orders_invalid"
 
 
 def rescued_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -30,60 +32,45 @@ def rescue_json_orders(spark: SparkSession, base: str) -> DataFrame:
     return rescued_orders(spark, base)
 
 
-def _quarantine_write(spark: SparkSession, base: str, now: dt.datetime, job: str,
-                      valid_table: str = "bronze.orders_valid",
-                      invalid_table: str = "bronze.orders_invalid") -> tuple[DataFrame, str]:
-    """Parse once, add audit columns and write valid and invalid rows in one pass.
+def quarantine_load(spark: SparkSession, base: str, now: dt.datetime = FIXED_RUN_TIME) -> DataFrame:
+    """Append the order files' valid and invalid rows to their bronze tables; the rows of this load, with ``is_valid``.
 
-    The parse is written once, partitioned by validity; the two bronze tables
-    are the two partition folders, so each file is scanned and parsed once.
+    The two tables are partitioned by load and lie in one folder that is split
+    by validity, so one pass parses and writes both.
     """
     f = feed(spark, base, "orders")
-    parsed = rescued_orders(spark, base)
-    audited = quality.add_audit_columns(parsed, f.pipeline_name, f.source_system, now)
-    audited = audited.withColumn("is_valid", rescue.is_valid(parsed))
-    root = new_run_dir(spark, job)
-    audited.write.mode("append").partitionBy("is_valid").parquet(f"{root}/bronze_orders")
-    tables.register_table(spark, valid_table, f"{root}/bronze_orders/is_valid=true",
-                          schema=_bronze_schema(audited))
-    tables.register_table(spark, invalid_table, f"{root}/bronze_orders/is_valid=false",
-                          schema=_bronze_schema(audited))
-    return audited, root
-
-
-def _bronze_schema(df: DataFrame) -> T.StructType:
-    return T.StructType([fl for fl in df.schema.fields if fl.name != "is_valid"])
-
-
-def _read_quarantine(spark: SparkSession, valid_table: str = "bronze.orders_valid",
-                     invalid_table: str = "bronze.orders_invalid") -> DataFrame:
-    valid = spark.read.table(valid_table).withColumn("is_valid", F.lit(True))
-    invalid = spark.read.table(invalid_table).withColumn("is_valid", F.lit(False))
-    return valid.unionByName(invalid)
+    rows = quality.add_audit_columns(rescued_orders(spark, base), f.pipeline_name, f.source_system, now)
+    rows = rows.withColumn("is_valid", rescue.is_valid(rows))
+    location = tables.table_location(spark, VALID_ORDERS)
+    root = location.removesuffix("/is_valid=true") if location else f"{new_run_dir(spark, 'quarantine')}/bronze_orders"
+    load = f"load-{uuid.uuid4().hex[:12]}"
+    written = rows.withColumn("load", F.lit(load))
+    written.write.mode("append").partitionBy("is_valid", "load").parquet(root)
+    for table, flag in ((VALID_ORDERS, "true"), (INVALID_ORDERS, "false")):
+        path = f"{root}/is_valid={flag}"
+        tables.register_table(spark, table, path, replace=False, schema=written.drop("is_valid").schema, partition_by="load")
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION (load = '{load}') LOCATION '{path}/load={load}'")
+    return spark.read.schema(written.schema).parquet(root).filter(F.col("load") == load).drop("load")
 
 
 def orders_json_quarantine_load(spark: SparkSession, base: str, now: dt.datetime = FIXED_RUN_TIME) -> DataFrame:
     """Rescue-parse the order files, add audit and lineage columns, append valid and invalid rows
     to ``bronze.orders_valid`` and ``bronze.orders_invalid``; return every row with ``is_valid``."""
-    _quarantine_write(spark, base, now, "orders_json_quarantine_load")
-    return _read_quarantine(spark).select(
+    return quarantine_load(spark, base, now).select(
         "source_file", "line_no", *ORDER_COLUMNS, RESCUED, CORRUPT,
         "ingestion_ts", "pipeline_name", "source_system", "is_valid")
 
 
 def quarantine_validity_counts(spark: SparkSession, base: str) -> DataFrame:
     """Valid and invalid row counts of one parse, written to two tables on the way."""
-    _quarantine_write(spark, base, FIXED_RUN_TIME, "quarantine_validity_counts")
-    return _read_quarantine(spark).agg(
+    return quarantine_load(spark, base).agg(
         F.count_if(F.col("is_valid")).alias("valid_count"),
         F.count_if(~F.col("is_valid")).alias("invalid_count"))
 
 
 def load_audit_per_file(spark: SparkSession, base: str) -> DataFrame:
     """Per order file of one load: rows, valid rows, rescued rows, corrupt rows and the run time."""
-    _quarantine_write(spark, base, FIXED_RUN_TIME, "load_audit_per_file")
-    rows = _read_quarantine(spark)
-    return rows.groupBy("source_file").agg(
+    return quarantine_load(spark, base).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("is_valid")).alias("n_valid"),
         F.count_if(F.col(RESCUED).isNotNull()).alias("n_rescued"),
@@ -101,7 +88,7 @@ def orders_fan_out_by_status(spark: SparkSession, base: str) -> DataFrame:
     parsed.withColumn("target", target).write.partitionBy("target").parquet(f"{root}/routed")
     schema = parsed.schema
     for name in ("orders_malformed", "orders_drifted", "orders_valid"):
-        tables.register_table(spark, f"bronze.{name}", f"{root}/routed/target={name}", schema=schema)
+        tables.register_table(spark, f"routed.{name}", f"{root}/routed/target={name}", schema=schema)
     return spark.read.parquet(f"{root}/routed").select("source_file", "line_no", "target")
 
 
@@ -156,19 +143,9 @@ def quality_rule_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def valid_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Valid parsed orders (both side columns NULL).
-
-    The parse is written once, partitioned by validity, and the valid folder
-    is read back: filtering the parse directly would make the optimizer
-    re-derive the tested columns below the projection.
-    """
+    """Valid parsed orders (both side columns NULL)."""
     parsed = rescued_orders(spark, base)
-    root = new_run_dir(spark, "valid_orders")
-    parsed.withColumn("is_valid", rescue.is_valid(parsed)).write.partitionBy("is_valid").parquet(f"{root}/parsed")
-    valid_dir = f"{root}/parsed/is_valid=true"
-    if not tables.data_files(spark, valid_dir):
-        return spark.createDataFrame([], parsed.schema)
-    return spark.read.schema(parsed.schema).parquet(valid_dir)
+    return parsed.filter(rescue.is_valid(parsed))
 
 
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
@@ -234,9 +211,8 @@ def daily_gold(silver: DataFrame) -> DataFrame:
 
 def medallion_orders_daily_gold(spark: SparkSession, base: str) -> DataFrame:
     """Bronze (rescue-parsed), silver (valid, one per order id) and gold (per order date), each written."""
-    _, root = _quarantine_write(spark, base, FIXED_RUN_TIME, "medallion_orders_daily_gold")
-    bronze = _read_quarantine(spark)
-    tables.replace_table(spark, "silver.orders", silver_orders(bronze), f"{root}/silver_orders")
+    root = new_run_dir(spark, "medallion_orders_daily_gold")
+    tables.replace_table(spark, "silver.orders", silver_orders(quarantine_load(spark, base)), f"{root}/silver_orders")
     silver = spark.read.table("silver.orders")
     tables.replace_table(spark, "gold.orders_daily", daily_gold(silver), f"{root}/gold_orders_daily")
     return spark.read.table("gold.orders_daily")
@@ -244,8 +220,8 @@ def medallion_orders_daily_gold(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_order_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per customer id as written: silver orders, amount total and first and last order date."""
-    _quarantine_write(spark, base, FIXED_RUN_TIME, "customer_order_totals")
-    silver = silver_orders(_read_quarantine(spark))
+    parsed = rescued_orders(spark, base)
+    silver = silver_orders(parsed.withColumn("is_valid", rescue.is_valid(parsed)))
     # Partial aggregation runs before the shuffle, so the hot customer sends one
     # partial row per task rather than all of its orders.
     return silver.groupBy("customer_id").agg(
@@ -260,8 +236,8 @@ def write_partitioned_by_date(spark: SparkSession, base: str) -> DataFrame:
     rows = valid_orders(spark, base).drop(RESCUED, CORRUPT)
     root = new_run_dir(spark, "write_partitioned_by_date")
     path = f"{root}/orders_by_date"
-    # Cluster rows by date before the write so each task writes few partitions.
-    rows.repartition("orderdate").write.partitionBy("orderdate").parquet(path)
+    # Clusters rows by date so that each task writes few partitions, but splits a date too large for one task.
+    rows.hint("rebalance", "orderdate").write.partitionBy("orderdate").parquet(path)
     tables.register_table(spark, "silver.orders_by_date", path, partitioned=True)
     return spark.read.table("silver.orders_by_date").groupBy("orderdate").agg(
         F.count(F.lit(1)).alias("n_rows"))
@@ -308,12 +284,13 @@ def enrich_orders(spark: SparkSession, lines: DataFrame, table: str, table_root:
     tables.append_table(spark, table, rows, table_root)
 
 
-def orders_audit_enrichment(spark: SparkSession, base: str, now: dt.datetime = FIXED_RUN_TIME) -> DataFrame:
-    """Standardized order records with audit columns, appended to ``bronze.orders_enriched``."""
-    root = new_run_dir(spark, "orders_audit_enrichment")
-    table = "bronze.orders_enriched"
-    if tables.table_exists(spark, table):
-        spark.sql(f"DROP TABLE {table}")
+def orders_audit_enrichment(spark: SparkSession, base: str, now: dt.datetime = FIXED_RUN_TIME,
+                            location: str | None = None) -> DataFrame:
+    """Standardized order records with audit columns, appended to the enriched table.
+
+    That is ``bronze.orders_enriched`` at ``location``, or a table of the run's own.
+    """
+    root, table = place(spark, "orders_audit_enrichment", "bronze.orders_enriched", location)
     enrich_orders(spark, read_table(spark, base, "order_json_lines"), table, f"{root}/enriched", now)
     return spark.read.table(table)
 
@@ -326,10 +303,7 @@ def latest_order() -> list:
 
 def latest_ingested_rows(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The newest ``n`` enriched order rows after two runs, with a fixed tiebreak."""
-    root = new_run_dir(spark, "latest_ingested_rows")
-    table = "bronze.orders_enriched"
-    if tables.table_exists(spark, table):
-        spark.sql(f"DROP TABLE {table}")
+    root, table = place(spark, "latest_ingested_rows", "bronze.orders_enriched", None)
     lines = read_table(spark, base, "order_json_lines")
     for now in (dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)):
         enrich_orders(spark, lines, table, f"{root}/enriched", now)

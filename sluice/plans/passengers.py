@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.casts import cast_text
+from sluice.functions.csv import clean_line
 from sluice.operators import rescue, tables
 from sluice.operators.rescue import CORRUPT, RESCUED
-from sluice.plans.common import feed, feed_lines
+from sluice.plans.common import feed, feed_lines, place
 from sluice.session import new_run_dir
 from sluice.sources.files import read_files_as_lines, write_landing_files
 from sluice.sources.landed import full_match, read_table, relative_path
@@ -22,14 +22,16 @@ def _schema(spark: SparkSession, base: str) -> tuple:
     return f, f.schema(spark)
 
 
-def passengers_csv_ctas(spark: SparkSession, base: str) -> DataFrame:
-    """All manifest lines typed by position into a new table; malformed lines keep their text."""
+def passengers_csv_ctas(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """All manifest lines typed by position into a new table; malformed lines keep their text.
+
+    Fails when ``table`` exists already; without a name the run makes one of its own.
+    """
     f, schema = _schema(spark, base)
     parsed = rescue.parse_csv_by_position(feed_lines(spark, base, f), schema)
-    root = new_run_dir(spark, "passengers_csv_ctas")
-    table = f"bronze.passengers_typed_{uuid.uuid4().hex[:8]}"
-    tables.ctas(spark, table, parsed, f"{root}/passengers_typed")
-    return spark.read.table(table)
+    root, own = place(spark, "passengers_csv_ctas", "bronze.passengers_typed", None)
+    tables.ctas(spark, table or own, parsed, f"{root}/passengers_typed")
+    return spark.read.table(table or own)
 
 
 def passengers_replace_from_staging(spark: SparkSession, base: str) -> DataFrame:
@@ -37,24 +39,17 @@ def passengers_replace_from_staging(spark: SparkSession, base: str) -> DataFrame
     f, schema = _schema(spark, base)
     root = new_run_dir(spark, "passengers_replace_from_staging")
     as_text = T.StructType([T.StructField(fl.name, T.StringType()) for fl in schema.fields])
-    staging = rescue.parse_csv_by_position(feed_lines(spark, base, f), as_text, keep=[])
-    tables.replace_table(spark, "staging.passengers_raw", staging.drop(CORRUPT), f"{root}/staging")
-    raw = spark.read.table("staging.passengers_raw")
-    typed = raw.select(*[_cast_text(F.col(fl.name), fl.dataType).alias(fl.name) for fl in schema.fields])
-    bad = F.lit(False)
+    lines = feed_lines(spark, base, f).withColumn("record", clean_line(F.col("line")))
+    staging = rescue.parse_csv_by_position(lines, as_text, keep=["record"])
+    tables.replace_table(spark, "staging.passengers_raw", staging, f"{root}/staging")
+    bad, typed = F.col(CORRUPT).isNotNull(), []
     for fl in schema.fields:
-        bad = bad | (F.col(fl.name).isNotNull() & _cast_text(F.col(fl.name), fl.dataType).isNull())
-    typed = typed.withColumn(CORRUPT, F.when(bad, F.concat_ws(",", *[F.coalesce(F.col(fl.name), F.lit(""))
-                                                                      for fl in schema.fields])))
-    # Replace twice as a scheduled rerun would: the result must not change.
-    for _ in range(2):
-        tables.replace_table(spark, "silver.passengers_typed", typed, f"{root}/typed")
-    return spark.read.table("silver.passengers_typed").drop(CORRUPT)
-
-
-def _cast_text(col, dtype):
-    from sluice.functions.casts import cast_text
-    return cast_text(col, dtype)
+        value = cast_text(F.col(fl.name), fl.dataType)
+        typed.append(value.alias(fl.name))
+        bad = bad | (F.col(fl.name).isNotNull() & value.isNull())
+    rows = spark.read.table("staging.passengers_raw").select(*typed, F.when(bad, F.col("record")).alias(CORRUPT))
+    tables.replace_table(spark, "silver.passengers_typed", rows, f"{root}/typed")
+    return spark.read.table("silver.passengers_typed")
 
 
 def bad_records_descriptors(spark: SparkSession, base: str) -> DataFrame:
