@@ -119,7 +119,7 @@ def test_line_dedup_equals_all_pairs(spark):
     texts = corpus(size=60)
     lines = [(i, k, line) for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n"))]
     sets = [set(re.findall(BLANK, line)) for _, _, line in lines]
-    first = components([s if len(s) >= 5 else set() for s in sets], 80)
+    first = components(sets, 80)
     left = defaultdict(list)
     for at, (i, _, line) in enumerate(lines):
         left[i] += [line] if first[at] == at else []
@@ -128,6 +128,12 @@ def test_line_dedup_equals_all_pairs(spark):
     assert {r["doc_id"]: r["text"] for r in rows.collect()} == {i: None if t is None else "\n".join(left[i]) for i, t in enumerate(texts)}
 
 
+def test_short_lines_are_deduplicated(spark):
+    texts = ["read more\na b c d\n\nend", "more read\nread\n\na b c d e", "read more now\nend"]
+    rows = linededup.without_repeated_lines(frame(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {0: texts[0], 1: "read\n", 2: "read more now"}
+
+
 def test_quality_rules_measure_whole_texts(spark):
     texts = corpus() + ["x y z\nx y z\n\n \n\n# $ |", "&%# " * 60]
     for r in likelihood.quality_rules(frame(spark, texts), frame(spark, texts).filter("doc_id % 2 = 0")).collect():
