@@ -119,10 +119,10 @@ def test_line_dedup_equals_all_pairs(spark):
     texts = corpus(size=60)
     lines = [(i, k, line) for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n"))]
     sets = [set(re.findall(BLANK, line)) for _, _, line in lines]
-    first = components(sets, 80)
     left = defaultdict(list)
     for at, (i, _, line) in enumerate(lines):
-        left[i] += [line] if first[at] == at else []
+        here = sets[at]
+        left[i] += [] if here and any(100 * len(here & s) >= 80 * len(here | s) for s in sets[:at]) else [line]
     rows = linededup.without_repeated_lines(frame(spark, texts))
     assert rows.columns == [c.split()[0] for c in SCHEMA.split(", ")]
     assert {r["doc_id"]: r["text"] for r in rows.collect()} == {i: None if t is None else "\n".join(left[i]) for i, t in enumerate(texts)}
@@ -134,6 +134,12 @@ def test_short_lines_are_deduplicated(spark):
     assert {r["doc_id"]: r["text"] for r in rows} == {0: texts[0], 1: "read\n", 2: "read more now"}
 
 
+def test_a_line_goes_only_for_an_earlier_match(spark):
+    a, b, c = "p q r s t u v w x y", "p q r s t u v w x z", "p q r s t u v w z k"
+    rows = linededup.without_repeated_lines(frame(spark, [a, c, b, a + " end"])).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {0: a, 1: c, 2: "", 3: ""}
+
+
 def test_quality_rules_measure_whole_texts(spark):
     texts = corpus() + ["x y z\nx y z\n\n \n\n# $ |", "&%# " * 60]
     for r in likelihood.quality_rules(frame(spark, texts), frame(spark, texts).filter("doc_id % 2 = 0")).collect():
