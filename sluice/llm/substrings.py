@@ -65,11 +65,12 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """Passages of at least ``least`` words that occur more than once in ``docs``.
+    """Passages that occur more than once in ``docs``, from runs of at least ``least`` repeated words.
 
     Returns doc_id, first_word, words, first_doc_id (where the passage's first
-    chunk occurs first, by doc_id and position) and original (whether all of its
+    chunk occurs first, by doc_id and position) and original (whether its
     chunks occur here first, so that dropping the others leaves one copy).  A
+    run that is partly original is cut into passages that are wholly so or not.  A
     passage's ends may miss up to eleven words.  Null and empty texts have none.  Rows equal
     in doc_id and text are one document.  A null doc_id comes first in order.
     """
@@ -85,12 +86,15 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
              .select("doc_id", "version", "first_word", "words", (place == F.col("first")).alias("original"),
                      F.col("first.doc_id").alias("first_doc_id")))
     along = Window.partitionBy("doc_id", "version").orderBy("first_word")
-    broken = F.lag(F.col("first_word") + F.col("words")).over(along).eqNullSafe(F.col("first_word"))
-    return (found.withColumn("opens", (~broken).cast("int")).withColumn("passage", F.sum("opens").over(along))
-            .groupBy("doc_id", "version", "passage")
+    joined = F.lag(F.col("first_word") + F.col("words")).over(along).eqNullSafe(F.col("first_word"))
+    turned = joined & (F.lag("original").over(along) != F.col("original"))
+    runs = (found.withColumns({"run": (~joined).cast("int"), "passage": (~joined | turned).cast("int")})
+            .withColumns({"run": F.sum("run").over(along), "passage": F.sum("passage").over(along)})
+            .withColumn("whole", F.sum("words").over(Window.partitionBy("doc_id", "version", "run"))))
+    return (runs.filter(F.col("whole") >= least).groupBy("doc_id", "version", "passage")
             .agg(F.min("first_word").alias("first_word"), F.sum("words").alias("words"),
-                 F.min_by("first_doc_id", "first_word").alias("first_doc_id"), F.bool_and("original").alias("original"))
-            .filter(F.col("words") >= least).select("doc_id", "first_word", "words", "first_doc_id", "original"))
+                 F.min_by("first_doc_id", "first_word").alias("first_doc_id"), F.first("original").alias("original"))
+            .select("doc_id", "first_word", "words", "first_doc_id", "original"))
 
 
 def repeated_document_passages(spark: SparkSession, base: str) -> DataFrame:

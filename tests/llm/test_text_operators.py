@@ -166,6 +166,19 @@ def test_repeated_passages_survive_insertions(spark):
     assert all(25 <= r["words"] <= 50 for r in rows)
 
 
+def test_dropping_repeated_passages_leaves_one_copy(spark):
+    words = [f"w{i}" for i in range(400)]
+    x, y, rest = words[:80], words[80:160], words[160:]
+    texts = [rest[:50] + y + rest[50:70], x + y, rest[70:99] + x + rest[99:]]
+    left = [list(t) for t in texts]
+    for r in substrings.repeated_passages(frame(spark, [" ".join(t) for t in texts])).collect():
+        if not r["original"]:
+            left[r["doc_id"]][r["first_word"]:r["first_word"] + r["words"]] = [None] * r["words"]
+    copies = Counter(w for t in left for w in t if w)
+    assert all(copies[w] >= 1 for w in words)
+    assert all(copies[w] == 1 for w in x[11:-11] + y[11:-11])
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).filter("doc_id < 0")
     assert packing.pack_documents(none, tokenizer_file("byte_bpe_50k.json")).count() == 0
