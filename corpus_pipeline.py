@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.llm.decontaminate import leaks
 from sluice.llm.linededup import without_repeated_lines
-from sluice.llm.neardup import near_duplicates
+from sluice.llm.neardup import without_near_duplicates
 from sluice.llm.packing import pack_documents
 from sluice.llm.tables import documents, kept, without
 from sluice.llm.tokens import tokenizer_file
@@ -30,7 +30,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: five-word runs, similarity of 0.8."""
-    return without(docs, near_duplicates(docs).filter("not kept"))
+    return without_near_duplicates(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

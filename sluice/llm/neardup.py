@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.similar import classes, may_be_similar, parities, parity_columns, posted, similar_members
-from sluice.llm.tables import documents, kept, text_key
+from sluice.llm.tables import documents, kept, text_key, without
 from sluice.llm.words import shingles, slices, words
 
 #: Values of a sketch.
@@ -67,8 +67,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """Classes of documents whose sets of ``width``-word runs are similar to at least ``percent`` per cent.
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the
-    smallest doc_id reachable over links), kept (whether that is this one) and
-    text_key (xxhash64 of doc_id and text).  Words lose case for A-Z only.  A
+    smallest doc_id reachable over links), kept (whether that is this one),
+    text_key (xxhash64 of doc_id and text) and class_key (one number for each
+    class, also where doc_ids repeat or are null).  Words lose case for A-Z only.  A
     text with fewer words is one run; one without words, or a null text, has an
     empty set, is linked with nothing and stays.  Rows that share a doc_id are
     judged each by its own text.  A null doc_id is never the smallest, and
@@ -109,13 +110,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     found = classes(postings, lambda x, y: may_be_similar(x, y, percent, PARITY), confirmed)
     named = sets.join(found, F.col("item") == F.col("node"), "left").select("item", "low", F.coalesce("root", "item").alias("root"))
     smallest = named.groupBy("root").agg(F.min("low").alias("component_id"))
-    by_set = named.join(smallest, "root").select("item", "component_id")
+    by_set = named.join(smallest, "root").select("item", "component_id", F.col("root").alias("class_key"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (sketches.drop("sketch", "parity").join(by_set, "item", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept"), "text_key"))
+                    F.col("doc_id").eqNullSafe(component).alias("kept"), "text_key", "class_key"))
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each class of near copies, exact ones included; columns stay as they are.
+
+    The row with the smallest doc_id stays, one without a doc_id only where its
+    class has no other.  Rows without words are in no class and all stay.
+    """
+    copies = kept(near_duplicates(docs, width, percent).filter("n_shingles > 0").groupBy("class_key", "doc_id", "text_key")
+                  .agg(F.count("*").alias("rows")), "copies")
+    first = kept(copies.groupBy("class_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "rows"))
+                                                 .alias("first")).select("first.*"), "first-copies")
+    left = without(docs, copies.join(first.filter("rows = 1"), "text_key", "left_anti"))
+    document = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), text_key().alias("text_key"))
+    one = document.join(first.filter("rows > 1"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    return left.unionByName(one.select(*[F.col("document").getField(c).alias(c) for c in docs.columns]))
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate classes of the corpus: runs of four words, similarity of 0.8."""
-    return near_duplicates(documents(spark, base), width=4).drop("text_key")
+    return near_duplicates(documents(spark, base), width=4).drop("text_key", "class_key")

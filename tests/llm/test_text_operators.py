@@ -179,6 +179,16 @@ def test_dropping_repeated_passages_leaves_one_copy(spark):
     assert all(copies[w] == 1 for w in x[11:-11] + y[11:-11])
 
 
+def test_one_row_of_each_class_of_near_copies_stays(spark):
+    a, b, c = ("".join(f"{k}{i} " for i in range(40)) for k in "abc")
+    rows = [(5, a), (5, a), (7, a + "end"), (None, a), (5, b), (None, c), (None, c), (None, c + "end"), (8, ""), (8, "")]
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t), 0.5) for i, t in rows], SCHEMA).repartition(3)
+    left = neardup.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    found = Counter((r["doc_id"], r["text"][:1]) for r in left.collect())
+    assert found == {(5, "a"): 1, (5, "b"): 1, (None, "c"): 1, (8, ""): 2}
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).filter("doc_id < 0")
     assert packing.pack_documents(none, tokenizer_file("byte_bpe_50k.json")).count() == 0
