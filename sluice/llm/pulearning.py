@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 #: Trusted positives and unlabelled texts that a model is fitted on, at most about.
 POSITIVES = 6_000
 UNLABELLED = 12_000
+#: A class rarer than this weighs as much in a fit, or its features would not be learned.  The cut between classes is free of it.
+LEAST_WEIGHT = 0.005
 
 
 @dataclass
@@ -83,7 +85,7 @@ def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     u = 1 - np.searchsorted(np.sort(unlabelled), cuts) / len(unlabelled)
     error = np.sqrt(1 / len(positive)) + np.sqrt(1 / len(unlabelled))
     best = int(np.argmin((u + error) / p))
-    return float(np.clip(u[best] / p[best], 0.005, 0.995))
+    return float(min(u[best] / p[best], 0.995))
 
 
 def fit_with_prior(positive: Active, unlabelled: Active, features: int, rounds: int = 4) -> Model:
@@ -100,20 +102,32 @@ def fit_with_prior(positive: Active, unlabelled: Active, features: int, rounds:
         return fit(positive, unlabelled, features, 0.5)
     prior = 0.5
     for _ in range(rounds):
-        trial = fit(half(positive, 0), half(unlabelled, 0), features, prior)
+        trial = fit(half(positive, 0), half(unlabelled, 0), features, max(prior, LEAST_WEIGHT))
         prior = estimated_prior(trial.scores(half(positive, 1)), trial.scores(half(unlabelled, 1)))
-    model = fit(positive, unlabelled, features, prior)
-    return Model(model.weights, model.bias - threshold(model.margins(unlabelled), prior))
+    model = fit(positive, unlabelled, features, max(prior, LEAST_WEIGHT))
+    return Model(model.weights, model.bias - threshold(model.margins(unlabelled), model.margins(positive), prior))
 
 
-def threshold(margins: np.ndarray, prior: float) -> float:
-    """Margin above which about a share ``prior`` of unlabelled texts lies: the widest gap within the estimate's error."""
+def threshold(margins: np.ndarray, positive: np.ndarray, prior: float) -> float:
+    """Margin above which about a share ``prior`` of unlabelled texts lies: the widest gap within the estimate's error.
+
+    It may lie above all of them, and never among equal margins.  ``positive``
+    has the margins of trusted positives: gaps beyond those that most of them
+    reach only part positives from each other.
+    """
     ordered = np.sort(margins)
     middle, slack = (1 - prior) * len(ordered), 0.1 * min(prior, 1 - prior) * len(ordered) + np.sqrt(len(ordered)) / 4
-    a, b = max(0, int(middle - slack)), min(len(ordered), int(middle + slack) + 2)
-    near = ordered[a:b]
-    at = int(np.argmax(np.diff(near)))
-    return float((near[at] + near[at + 1]) / 2)
+    a, b = min(len(ordered) - 1, max(0, int(middle - slack))), min(len(ordered), int(middle + slack) + 1)
+    above = positive[positive > ordered[a]]
+    if not len(above):
+        return float(ordered[-1] + 1)
+    ordered = np.append(ordered, np.inf).clip(max=np.quantile(above, 0.25))
+    gaps = np.diff(ordered)
+    at = a + int(np.argmax(gaps[a:b]))
+    if not gaps[at]:  # all equal: the nearest place where margins differ
+        places = np.flatnonzero(gaps)
+        at = int(places[np.argmin(np.abs(places - middle))])
+    return float((ordered[at] + ordered[at + 1]) / 2)
 
 
 def learning_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Column,

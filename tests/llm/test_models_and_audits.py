@@ -41,6 +41,16 @@ def test_toxicity_finds_word_stems(spark):
     assert clean.columns == docs.columns and 0.7 < clean.count() / docs.count() < 0.9
 
 
+def test_rare_toxic_texts_do_not_condemn_the_others(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(2000)]
+    rows = [(i, " ".join(rng.choices(words, k=20) + ["zzykopish"] * (i % 1000 == 0)), 0.1) for i in range(13_000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = docs.select("doc_id", (F.col("doc_id") % 1000 == 0).cast("int").alias("toxic"))
+    scores = toxicity.toxicity_scores(docs, labels, F.lit(False))
+    assert {r["doc_id"] for r in scores.filter("predicted = 1").collect()} == set(range(0, 13_000, 1000))
+
+
 def test_quality_tells_shouting_and_signs(spark):
     docs, bad = labelled(spark, lambda text, rng: [w.upper() + "!!" for w in text], "bad")
     labels = bad.select("doc_id", (1 - F.col("bad")).alias("quality"))
