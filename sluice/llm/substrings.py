@@ -3,13 +3,15 @@
 A gear hash rolls over the words of a text, so that its value depends on the
 last four words only.  A chunk ends where that value is the lowest among eight
 neighbours.  Cuts therefore move with the text when something is inserted
-before it, and one comes at least every eight words.  Equal chunks have equal
-digests; neighbouring chunks that all occur elsewhere make up a repeated passage.
+before it, and one comes at least every eight words.  Runs of whole chunks that
+are just long enough to report are compared by digest, so common phrases in a
+row are no passage; repeated runs that overlap make up a repeated passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.tables import documents, kept
-from sluice.llm.words import Words, mixed, slices, words
+from sluice.llm.words import Words, mixed, run_hashes, slices, words
 
 #: A cut is the lowest value among this many neighbouring words.
 NEIGHBOURS = 8
-#: Words of a passage before it is reported.  Copies of 50 words always share more, since cuts agree after 11 words.
+#: Words in a row that must repeat.  Copies of 50 words always share more, since cuts agree after 11 words.
 LEAST_WORDS = 25
 
 
@@ -46,55 +48,71 @@ def chunk_starts(found: Words) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def runs(found: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the shortest runs of whole chunks with ``least`` words: from each chunk on, and up to each."""
+    starts = chunk_starts(found)
+    ends = np.append(starts[1:], len(found.hashes))
+    text = np.searchsorted(found.bounds, starts, side="right")
+    chunk = np.arange(len(starts))
+    first = np.concatenate([chunk, np.searchsorted(starts, ends - least, side="right") - 1])
+    last = np.concatenate([np.searchsorted(ends, starts + least), chunk])
+    inside = (first >= 0) & (last < len(starts))
+    first, last = first[inside], last[inside]
+    pairs = np.unique((first * len(starts) + last)[text[first] == text[last]])
+    return starts[pairs // max(1, len(starts))], ends[pairs % max(1, len(starts))]
+
+
+def _runs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.column(2)):
             found = words(part)
-            starts = chunk_starts(found)
-            if not len(starts):
-                continue
-            sizes = np.diff(np.append(starts, len(found.hashes)))
-            place = np.arange(len(found.hashes)) - np.repeat(starts, sizes)
-            digests = np.add.reduceat(mixed(found.hashes ^ mixed(place.astype(np.uint64) + np.uint64(1))), starts)
+            starts, ends = runs(found, least)
             owner = np.searchsorted(found.bounds, starts, side="right") - 1
             own = pa.array(part.first + owner)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(own), batch.column(1).take(own), pa.array((starts - found.bounds[owner]).astype(np.int32)),
-                 pa.array(sizes.astype(np.int32)), pa.array(digests.view(np.int64))],
+                 pa.array((ends - starts).astype(np.int32)), pa.array(run_hashes(found.hashes, starts, ends).view(np.int64))],
                 names=["doc_id", "version", "first_word", "words", "digest"])
 
 
 def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """Passages that occur more than once in ``docs``, from runs of at least ``least`` repeated words.
+    """Passages that occur more than once in ``docs``: every word lies in a repeated run of at least ``least`` words.
 
     Returns doc_id, first_word, words, first_doc_id (where the passage's first
-    chunk occurs first, by doc_id and position) and original (whether its
-    chunks occur here first, so that dropping the others leaves one copy).  A
-    run that is partly original is cut into passages that are wholly so or not.  A
-    passage's ends may miss up to eleven words.  Null and empty texts have none.  Rows equal
-    in doc_id and text are one document.  A null doc_id comes first in order.
+    run occurs first, by doc_id and position) and original (whether its runs
+    occur here first, so that dropping the others leaves one copy).  Where only
+    a part was seen before, that part and the rest are passages of their own,
+    which may be shorter than ``least``.  A passage's ends may miss up to eleven
+    words.  Null and empty texts have none.  Rows equal in doc_id and text are
+    one document.  A null doc_id comes first in order.
     """
-    # Rows that share a doc_id are told apart by a short hash of their texts, as these columns cross the network for every chunk.
+    # Rows that share a doc_id are told apart by a short hash of their texts, as these columns cross the network for every run.
     text = F.col("text").cast("string")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("version"), text.alias("text"))
-    chunks = kept(rows.mapInArrow(_chunks, "doc_id long, version int, first_word int, words int, digest long"), "chunks")
+    every = kept(rows.mapInArrow(partial(_runs, least=least), "doc_id long, version int, first_word int, words int, digest long"), "runs")
     spot = F.xxhash64("doc_id", "version", "first_word")
-    digests = chunks.groupBy("digest").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).filter("a < b").select("digest")
-    repeated = kept(chunks.join(digests, "digest", "left_semi"), "repeated-chunks").distinct()
+    digests = every.groupBy("digest").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).filter("a < b").select("digest")
+    repeated = kept(every.join(digests, "digest", "left_semi"), "repeated-runs").distinct()
     place = F.struct("doc_id", "version", "first_word")
     found = (repeated.join(repeated.groupBy("digest").agg(F.min(place).alias("first")), "digest")
-             .select("doc_id", "version", "first_word", "words", (place == F.col("first")).alias("original"),
-                     F.col("first.doc_id").alias("first_doc_id")))
-    along = Window.partitionBy("doc_id", "version").orderBy("first_word")
-    joined = F.lag(F.col("first_word") + F.col("words")).over(along).eqNullSafe(F.col("first_word"))
-    turned = joined & (F.lag("original").over(along) != F.col("original"))
-    runs = (found.withColumns({"run": (~joined).cast("int"), "passage": (~joined | turned).cast("int")})
-            .withColumns({"run": F.sum("run").over(along), "passage": F.sum("passage").over(along)})
-            .withColumn("whole", F.sum("words").over(Window.partitionBy("doc_id", "version", "run"))))
-    return (runs.filter(F.col("whole") >= least).groupBy("doc_id", "version", "passage")
-            .agg(F.min("first_word").alias("first_word"), F.sum("words").alias("words"),
-                 F.min_by("first_doc_id", "first_word").alias("first_doc_id"), F.first("original").alias("original"))
-            .select("doc_id", "first_word", "words", "first_doc_id", "original"))
+             .select("doc_id", "version", "first_word", (F.col("first_word") + F.col("words")).alias("end"),
+                     (place == F.col("first")).alias("original"), F.col("first.doc_id").alias("first_doc_id")))
+    # In this order both starts and ends rise, so what copies leave of an original run is one piece between two of them.
+    along = Window.partitionBy("doc_id", "version").orderBy("first_word", "end")
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
+    # Backwards, as a frame up to the last row would be summed anew for every row.
+    after = Window.partitionBy("doc_id", "version").orderBy(F.desc("first_word"), F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    seen_to = F.when(F.col("original"), F.max(F.when(~F.col("original"), F.col("end"))).over(before))
+    seen_from = F.when(F.col("original"), F.min(F.when(~F.col("original"), F.col("first_word"))).over(after))
+    apart = F.coalesce(F.lag("end").over(along) <= F.col("first_word"), F.lit(True))
+    pieces = (found.withColumns({"from": F.greatest("first_word", seen_to), "to": F.least("end", seen_from), "apart": apart.cast("int")})
+              .withColumn("joined", F.sum("apart").over(along)).filter(F.col("from") < F.col("to")))
+    turned = ~F.lag(F.struct("joined", "original")).over(along).eqNullSafe(F.struct("joined", "original"))
+    return (pieces.withColumn("turned", turned.cast("int")).withColumn("passage", F.sum("turned").over(along))
+            .groupBy("doc_id", "version", "passage")
+            .agg(F.min("from").alias("first_word"), (F.max("to") - F.min("from")).alias("words"),
+                 F.min_by("first_doc_id", F.struct("first_word", "end")).alias("first_doc_id"), F.first("original").alias("original"))
+            .select("doc_id", "first_word", F.col("words").cast("long").alias("words"), "first_doc_id", "original"))
 
 
 def repeated_document_passages(spark: SparkSession, base: str) -> DataFrame:

@@ -121,6 +121,14 @@ def words(part: Slice, lower: bool = False) -> Words:
     return Words(starts, ends, span_hashes(data, starts, ends), np.searchsorted(starts, part.bounds))
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run of words ``hashes[starts[i]:ends[i]]``; runs may overlap, and equal runs give equal hashes."""
+    powers, inverses = _tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * powers[:len(hashes)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of every run of ``n`` words; fewer words give one hash of the whole sequence, none give none."""
     if not len(hashes):

@@ -179,6 +179,14 @@ def test_dropping_repeated_passages_leaves_one_copy(spark):
     assert all(copies[w] == 1 for w in x[11:-11] + y[11:-11])
 
 
+def test_common_phrases_in_a_row_are_no_passage(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(9000)]
+    whole = words[:200]
+    parts = [rng.sample(words[200:], 30) + whole[k:k + 24] + rng.sample(words[200:], 30) for k in range(0, 180, 3)]
+    assert substrings.repeated_passages(frame(spark, [" ".join(t) for t in [whole] + parts])).count() == 0
+
+
 def test_one_row_of_each_class_of_near_copies_stays(spark):
     a, b, c = ("".join(f"{k}{i} " for i in range(40)) for k in "abc")
     rows = [(5, a), (5, a), (7, a + "end"), (None, a), (5, b), (None, c), (None, c), (None, c + "end"), (8, ""), (8, "")]
