@@ -4,6 +4,8 @@ Byte-pair encoding never merges across the pieces that a tokenizer's split
 pattern cuts a text into.  A text is therefore cut where every such pattern
 cuts, each distinct piece is encoded once, and its ids are kept in a bounded
 cache.  Repeated words, most of any text, then cost one dictionary lookup.
+Tokens that stand outside the merges, such as <|endoftext|>, may lie across
+pieces: a text that holds one is encoded whole.
 """
 
 from __future__ import annotations
@@ -38,19 +40,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts as little-endian unsigned 32-bit ids, without adding special tokens."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         kept = self._tokenizer.encode("a  b", add_special_tokens=False)
         bare = self._tokenizer.encode("a b", add_special_tokens=False)
         self._pieces = (_WORD if kept.ids == bare.ids else _SPACED).findall
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._cache: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         pieces = self._pieces(text)
         try:
             return b"".join(map(self._cache.__getitem__, pieces))

@@ -59,9 +59,9 @@ def components(sets, percent):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_tokens_equal_those_of_whole_texts(name):
-    odd = ["a  b   c\n\n d \n \n x", "don't 've 's", "!\x1c! <|endoftext|> é ΣΑΣ", " a b ", "日本語 テスト"]
+    odd = ["a  b   c\n\n d \n \n x", "don't 've 's", "!\x1c! <|endoftext|> é ΣΑΣ", " a b ", "日本語 テスト",
+           "one<|endoftext|>two <|startoftext|> three", "<|endoftext|>", "<|endoftext|"]
     plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
     for text in odd + [t or "" for t in corpus()]:
         assert np.frombuffer(encoder(tokenizer_file(name))(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
