@@ -156,10 +156,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
     place = (F.shiftleft(F.least(F.floor(order * top), F.lit(top - 1)).cast("long"), ROW_BITS)
              + F.pmod(F.xxhash64("row"), F.lit(1 << ROW_BITS)))
     rows = _with_source(sizes, sources.select("source", "rate")).select("doc_id", "source", "size", "row", place.alias("place"))
-    ends = sources.join(sampled(rows, sources).withColumnRenamed("source", "cut_source"), F.col("source").eqNullSafe(F.col("cut_source")))
+    # One written row for each source: its size is known, so a small table goes to every task and no source's rows are gathered.
+    ends = kept(_with_source(sources, sampled(rows, sources)).select("source", "source_size", "target", "whole", "cut", "also"), "mix-ends")
     more = (F.col("place") < F.col("cut")) | F.coalesce(F.array_contains("also", F.col("row")), F.lit(False))
     copies = F.col("whole") + more.cast("long")
-    return _with_source(rows, ends.select("source", "source_size", "target", "whole", "cut", "also")).select(
+    return _with_source(rows, ends).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), "source")
 
 
