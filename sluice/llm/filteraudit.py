@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from sluice.llm.tables import documents
 from sluice.sources.landed import read_table
 
-#: Bytes of text in one range, and the texts sampled for each range to find where it ends.
-RANGE_BYTES, SAMPLED = 32 << 20, 64
-#: Bytes by which sampled texts are told apart at most.
-PREFIX = 1024
+#: Bytes of text that one task puts in its trie.
+RANGE_BYTES = 32 << 20
+#: Ranges of a corpus at most, texts sampled for each to find where it ends, and characters of these that are looked at.
+RANGES, SAMPLED, PREFIX = 1024, 16, 1024
 CAPITALS, SIGNS = bytes(range(65, 91)), b"#$%&*|"
 
 FILTERS: dict[str, Callable[[bytes, list[bytes]], bool]] = {
@@ -90,7 +90,7 @@ def range_ends(sample: list[tuple[bytes, int]], ranges: int) -> list[bytes]:
     return ends[:ranges - 1]
 
 
-def _judge(batches: Iterator[pa.RecordBatch], ends: list[bytes]) -> Iterator[pa.RecordBatch]:
+def _judge(batches: Iterator[pa.RecordBatch], ends: list[bytes], pieces: int) -> Iterator[pa.RecordBatch]:
     """Letters of the filters each text fails; a text goes on only if no smaller doc_id of this task has it."""
     seen: dict[bytes, int] = {}
     for batch in batches:
@@ -106,7 +106,7 @@ def _judge(batches: Iterator[pa.RecordBatch], ends: list[bytes]) -> Iterator[pa.
             elif doc_id is not None:
                 letters += REPEATED
             failed.append(letters)
-            places.append(bisect_right(ends, text) if goes_on else (doc_id or 0) % (len(ends) + 1))
+            places.append(bisect_right(ends, text) * pieces + int.from_bytes(digest[:4]) % pieces if goes_on else (doc_id or 0) % (pieces * (len(ends) + 1)))
             texts.append(text if goes_on else None)
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(failed, pa.string()), pa.array(places, pa.int32()),
                                           pa.array(texts, pa.binary())], names=["doc_id", "part", "failed", "range", "text"])
@@ -135,13 +135,15 @@ def failures(docs: DataFrame, part: str, range_bytes: int = RANGE_BYTES) -> Data
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
                        F.col("text").cast("string").alias("text"))
     n, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    ranges = size // range_bytes + 1
+    tries = size // range_bytes + 1
+    # Beyond RANGES, each range is parted further by a hash of the texts.
+    ranges, pieces = min(tries, RANGES), -(-tries // RANGES)
     # The sample only balances the ranges; every text is put in one.
     share = min(1.0, SAMPLED * ranges / max(n, 1))
     sample = rows.sample(share, seed=1).select(F.left("text", F.lit(PREFIX)), F.octet_length("text")).dropna().collect() if ranges > 1 else []
     ends = range_ends([(text.encode(), length) for text, length in sample], ranges)
-    judged = rows.mapInArrow(partial(_judge, ends=ends), "doc_id long, part string, failed string, range int, text binary")
-    return (judged.repartitionById(len(ends) + 1, F.col("range")).select("doc_id", "part", "failed", "text")
+    judged = rows.mapInArrow(partial(_judge, ends=ends, pieces=pieces), "doc_id long, part string, failed string, range int, text binary")
+    return (judged.repartitionById(pieces * (len(ends) + 1), F.col("range")).select("doc_id", "part", "failed", "text")
             .mapInArrow(_find_repeated, "doc_id long, part string, failed string"))
 
 

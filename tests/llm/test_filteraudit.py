@@ -59,14 +59,15 @@ def made_up(n, seed=1):
     return [(i, text, rng.choice(["en", "de", None, ""])) for i, text in zip(ids, texts)]
 
 
-def test_every_order_equals_a_plain_run(spark):
+def test_every_order_equals_a_plain_run(spark, monkeypatch):
     docs = made_up(150)
     docs += [docs[0], (None, docs[0][1], "en"), (None, None, None)]
     labels = {i: (i % 2, i % 3 % 2) for i, _, _ in docs[::2] if i is not None}
     table = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, lang string, part string").repartition(4)
     marks = spark.createDataFrame([(i, *m) for i, m in labels.items()], "doc_id long, quality int, toxic int")
     expected = plain(docs, labels)
-    for size in (1 << 30, 20_000):  # one range of texts, and several
+    monkeypatch.setattr(filteraudit, "RANGES", 4)
+    for size in (1 << 30, 50_000, 10_000):  # one range of texts, several, and several that are parted further
         rows = filteraudit.interactions(filteraudit.failures(table, "lang", size), marks).collect()
         assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
 
