@@ -41,6 +41,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
     T.StructField("loaded_at", T.TimestampType()),
 ])
+UNDONE_SCHEMA = T.StructType([f for f in LEDGER_SCHEMA.fields if f.name in ("target_table", "load_id")])
 
 
 class SchemaMismatchError(RuntimeError):
@@ -65,16 +66,32 @@ class Ledger:
         return self
 
     def rows(self) -> DataFrame:
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+        """Entries of the loads that count."""
+        entries = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+        if not tables.data_files(self.spark, self.undone):
+            return entries
+        return entries.join(self.spark.read.schema(UNDONE_SCHEMA).parquet(self.undone), ["target_table", "load_id"], "left_anti").select(*entries.columns)
+
+    @property
+    def undone(self) -> str:
+        """Where loads that were undone are noted; their entries count no more."""
+        return f"{self.path}-undone"
+
+    def undo(self, target_table: str, load_id: int) -> None:
+        """Strike the entries of one load, in one small write."""
+        self.spark.createDataFrame([(target_table, load_id)], UNDONE_SCHEMA).coalesce(1).write.mode("append").parquet(self.undone)
 
     def loaded_paths(self, target_table: str) -> DataFrame:
         """Plain paths already loaded into ``target_table``."""
         return (self.rows().filter(F.col("target_table") == target_table)
                 .select(normalize_uri(F.col("file_path")).alias("file_path")).distinct())
 
-    def next_load_id(self) -> int:
-        top = self.rows().agg(F.max("load_id")).first()[0]
-        return int(top or 0) + 1
+    def next_load_id(self, target_table: str | None = None) -> int:
+        """One more than the last load, of one target or of all; the number of an undone load is not used again."""
+        entries = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+        if target_table is not None:
+            entries = entries.filter(F.col("target_table") == target_table)
+        return int(entries.agg(F.max("load_id")).first()[0] or 0) + 1
 
     def append(self, files: DataFrame, target_table: str, load_id: int, now: dt.datetime) -> None:
         # One small file per load, written after the data.

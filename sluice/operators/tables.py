@@ -57,46 +57,48 @@ def require_location(spark: SparkSession, table: str, path: str) -> None:
         raise ValueError(f"table {table} is kept in {location}, not in {path}")
 
 
-def _has_columns(spark: SparkSession, table: str, schema: T.StructType) -> bool:
-    """Whether ``table`` is unpartitioned with just these columns."""
-    def shape(s: T.StructType) -> list:
-        return [(f.name, f.dataType.simpleString()) for f in s.fields]
+def _same_columns(a: T.StructType, b: T.StructType) -> bool:
+    return [(f.name, f.dataType.simpleString()) for f in a.fields] == [(f.name, f.dataType.simpleString()) for f in b.fields]
 
-    return (shape(spark.read.table(table).schema) == shape(schema)
-            and not any(c.isPartition for c in spark.catalog.listColumns(table)))
 
+def column_list(schema: T.StructType) -> str:
+    """The columns of ``schema`` as SQL declares them."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
-def register_table(spark: SparkSession, table: str, path: str, replace: bool = True,
-                   partitioned: bool = False, schema: T.StructType | None = None,
-                   partition_by: str | None = None) -> None:
+
+def register_table(spark: SparkSession, table: str, path: str, replace: bool = True, schema: T.StructType | None = None) -> None:
     """Point a catalog name at a Parquet folder.
 
     With ``replace`` an existing name is pointed at the new folder (the old files
     stay): in one catalog step where the columns are the same, else by
     defining the name anew.  Otherwise an existing name is left as it is.
-    Partitioned folders get their partitions recovered so that filters can prune them;
-    with ``schema`` and ``partition_by`` the caller adds them one by one.
+
+    Partition folders are found by listing, not from the catalog, so filters
+    prune them and one step replaces them all.
     """
     ensure_namespace(spark, table)
+    columns = schema or spark.read.parquet(path).schema
     if table_exists(spark, table):
         if not replace:
             return
-        if not partitioned and _has_columns(spark, table, schema or spark.read.parquet(path).schema):
+        in_catalog = any(c.isPartition for c in spark.catalog.listColumns(table))
+        if not in_catalog and _same_columns(spark.read.table(table).schema, columns):
             spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION '{path}'")
             spark.catalog.refreshTable(table)
             return
         spark.sql(f"DROP TABLE {quote_name(table)}")
-    if schema is not None:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {quote_name(table)} ({cols}) USING parquet "
-                  + (f"PARTITIONED BY (`{partition_by}`) " if partition_by else "") + f"LOCATION '{path}'")
-    else:
-        spark.sql(f"CREATE TABLE {quote_name(table)} USING parquet LOCATION '{path}'")
-    if partitioned:
-        spark.catalog.recoverPartitions(table)
+    spark.sql(f"CREATE TABLE {quote_name(table)} ({column_list(columns)}) USING parquet LOCATION '{path}'")
     spark.catalog.refreshTable(table)
 
 
+def add_columns(spark: SparkSession, table: str, schema: T.StructType) -> None:
+    """Add the columns of ``schema`` that ``table`` lacks; its earlier rows read NULL in them."""
+    present = {c.lower() for c in spark.read.table(table).columns}
+    new = T.StructType([f for f in schema.fields if f.name.lower() not in present])
+    if new.fields:
+        spark.sql(f"ALTER TABLE {quote_name(table)} ADD COLUMNS ({column_list(new)})")
+
+
 def version_path(table_root: str) -> str:
     """A fresh version folder under a table's root folder."""
     return f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
@@ -121,7 +123,7 @@ def ctas(spark: SparkSession, table: str, df: DataFrame, table_root: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    register_table(spark, table, path, replace=False, partitioned=bool(partition_by))
+    register_table(spark, table, path, replace=False)
     return path
 
 
@@ -138,7 +140,7 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame, table_root: st
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    register_table(spark, table, path, replace=True, partitioned=bool(partition_by))
+    register_table(spark, table, path)
     return path
 
 
@@ -155,12 +157,44 @@ def append_table(spark: SparkSession, table: str, df: DataFrame, table_root: str
     return location
 
 
-def overwrite_path(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Full refresh of a path table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def adopt_files(spark: SparkSession, table: str, folder: str, schema: T.StructType, table_root: str) -> list[str]:
+    """Append the Parquet files of ``folder`` to ``table`` by moving them into it; their new paths.
+
+    The table is created at ``table_root`` on first use, and gains columns of
+    ``schema`` that it lacks.  A call that stopped is repeated as it is: files
+    already moved are in the table, the others are still in ``folder``.
+    """
+    location = table_location(spark, table)
+    if location is None:
+        location = create_empty_table(spark, table, schema, table_root)
+    else:
+        add_columns(spark, table, schema)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs, moved = file_system(spark, location), []
+    for file, _ in data_files(spark, folder):
+        target = path(location, path(file).getName())
+        if not fs.rename(path(file), target):
+            raise OSError(f"{file} could not be moved to {location}")
+        moved.append(target.toString())
+    spark.catalog.refreshTable(table)
+    return moved
+
+
+def replace_bucketed(spark: SparkSession, table: str, df: DataFrame, table_root: str, key: str, buckets: int) -> None:
+    """Replace the rows of ``table``, kept in ``buckets`` by ``key``, so that joins on it need not move them."""
+    ensure_namespace(spark, table)
+    path, part = version_path(table_root), f"{table}_{uuid.uuid4().hex[:12]}"
+    first = not table_exists(spark, table)
+    df.write.option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(table if first else part)
+    if not first:
+        spark.sql(f"DROP TABLE {quote_name(part)}")  # the files stay
+        spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``."""
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
@@ -168,9 +202,8 @@ def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
 
     Only the file list reaches the driver.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     it = fs.listFiles(hpath, True)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.session import new_run_dir
@@ -28,6 +29,17 @@ def feed_lines(spark: SparkSession, base: str, f: Feed, recursive: bool = True)
     return lines.filter(cond)
 
 
+def arrivals(files: DataFrame) -> list[Column]:
+    """For each arrival wave of ``files`` in order, None last: whether a file has landed by then."""
+    waves = files.select("arrival_wave").distinct().orderBy(F.col("arrival_wave").asc_nulls_last()).collect()
+    return [F.lit(True) if w is None else F.coalesce(F.col("arrival_wave") <= w, F.lit(False)) for (w,) in waves]
+
+
+def own_table(table: str, root: str) -> str:
+    """A name like ``table`` for the table that is kept under ``root`` alone."""
+    return f"{table}_{zlib.crc32(root.encode()):08x}"
+
+
 def place(spark: SparkSession, job: str, table: str, location: str | None) -> tuple[str, str]:
     """Folder and table name of a job that adds to ``table``.
 
@@ -35,4 +47,4 @@ def place(spark: SparkSession, job: str, table: str, location: str | None) -> tu
     Without one the run has a folder and a table of its own, and leaves others alone.
     """
     root = location.rstrip("/") if location else new_run_dir(spark, job)
-    return root, table if location else f"{table}_{root.rsplit('-', 1)[-1]}"
+    return root, table if location else own_table(table, root)

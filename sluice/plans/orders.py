@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,22 +34,19 @@ def rescue_json_orders(spark: SparkSession, base: str) -> DataFrame:
 def quarantine_load(spark: SparkSession, base: str, now: dt.datetime = FIXED_RUN_TIME) -> DataFrame:
     """Append the order files' valid and invalid rows to their bronze tables; the rows of this load, with ``is_valid``.
 
-    The two tables are partitioned by load and lie in one folder that is split
-    by validity, so one pass parses and writes both.
+    One pass parses the lines and writes them parted by validity; the files
+    then move into the two tables, which may exist already with fewer columns.
     """
     f = feed(spark, base, "orders")
     rows = quality.add_audit_columns(rescued_orders(spark, base), f.pipeline_name, f.source_system, now)
-    rows = rows.withColumn("is_valid", rescue.is_valid(rows))
-    location = tables.table_location(spark, VALID_ORDERS)
-    root = location.removesuffix("/is_valid=true") if location else f"{new_run_dir(spark, 'quarantine')}/bronze_orders"
-    load = f"load-{uuid.uuid4().hex[:12]}"
-    written = rows.withColumn("load", F.lit(load))
-    written.write.mode("append").partitionBy("is_valid", "load").parquet(root)
-    for table, flag in ((VALID_ORDERS, "true"), (INVALID_ORDERS, "false")):
-        path = f"{root}/is_valid={flag}"
-        tables.register_table(spark, table, path, replace=False, schema=written.drop("is_valid").schema, partition_by="load")
-        spark.sql(f"ALTER TABLE {table} ADD PARTITION (load = '{load}') LOCATION '{path}/load={load}'")
-    return spark.read.schema(written.schema).parquet(root).filter(F.col("load") == load).drop("load")
+    root = new_run_dir(spark, "quarantine")
+    rows.withColumn("is_valid", rescue.is_valid(rows)).write.partitionBy("is_valid").parquet(f"{root}/parsed")
+    loaded = spark.createDataFrame([], rows.schema).withColumn("is_valid", F.lit(True))
+    for table, flag in ((VALID_ORDERS, True), (INVALID_ORDERS, False)):
+        files = tables.adopt_files(spark, table, f"{root}/parsed/is_valid={str(flag).lower()}", rows.schema, f"{root}/{table.replace('.', '_')}")
+        if files:
+            loaded = loaded.unionByName(spark.read.schema(rows.schema).parquet(*files).withColumn("is_valid", F.lit(flag)))
+    return loaded
 
 
 def orders_json_quarantine_load(spark: SparkSession, base: str, now: dt.datetime = FIXED_RUN_TIME) -> DataFrame:
@@ -238,7 +234,7 @@ def write_partitioned_by_date(spark: SparkSession, base: str) -> DataFrame:
     path = f"{root}/orders_by_date"
     # Clusters rows by date so that each task writes few partitions, but splits a date too large for one task.
     rows.hint("rebalance", "orderdate").write.partitionBy("orderdate").parquet(path)
-    tables.register_table(spark, "silver.orders_by_date", path, partitioned=True)
+    tables.register_table(spark, "silver.orders_by_date", path)
     return spark.read.table("silver.orders_by_date").groupBy("orderdate").agg(
         F.count(F.lit(1)).alias("n_rows"))
 

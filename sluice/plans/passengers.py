@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.casts import cast_text
-from sluice.functions.csv import clean_line
 from sluice.operators import rescue, tables
+from sluice.operators.filetables import FILE, LINE, N_FIELDS, create_csv_table, read_csv_table
 from sluice.operators.rescue import CORRUPT, RESCUED
-from sluice.plans.common import feed, feed_lines, place
+from sluice.plans.common import feed, feed_lines, own_table, place
 from sluice.session import new_run_dir
 from sluice.sources.files import read_files_as_lines, write_landing_files
-from sluice.sources.landed import full_match, read_table, relative_path
+from sluice.sources.landed import full_match, read_table, relative_path, select_files
 from sluice.streaming.sinks import run_available_now
 
 
@@ -35,23 +35,50 @@ def passengers_csv_ctas(spark: SparkSession, base: str, table: str | None = None
 
 
 def passengers_replace_from_staging(spark: SparkSession, base: str) -> DataFrame:
-    """An all-string staging table of the manifest lines, then the typed table replaced from it."""
+    """An all-text staging table over the manifest files, then the typed table replaced from it."""
     f, schema = _schema(spark, base)
     root = new_run_dir(spark, "passengers_replace_from_staging")
-    as_text = T.StructType([T.StructField(fl.name, T.StringType()) for fl in schema.fields])
-    lines = feed_lines(spark, base, f).withColumn("record", clean_line(F.col("line")))
-    staging = rescue.parse_csv_by_position(lines, as_text, keep=["record"])
-    tables.replace_table(spark, "staging.passengers_raw", staging, f"{root}/staging")
-    bad, typed = F.col(CORRUPT).isNotNull(), []
+    land_feed_files(spark, base, "passengers", f"{root}/landing")
+    create_csv_table(spark, "staging.passengers_raw", f"{root}/landing", schema.names)
+    bad, typed = F.col(N_FIELDS) != len(schema.fields), []
     for fl in schema.fields:
         value = cast_text(F.col(fl.name), fl.dataType)
         typed.append(value.alias(fl.name))
         bad = bad | (F.col(fl.name).isNotNull() & value.isNull())
-    rows = spark.read.table("staging.passengers_raw").select(*typed, F.when(bad, F.col("record")).alias(CORRUPT))
+    rows = read_csv_table(spark, "staging.passengers_raw").select(*typed, F.when(bad, F.col(LINE)).alias(CORRUPT))
     tables.replace_table(spark, "silver.passengers_typed", rows, f"{root}/typed")
     return spark.read.table("silver.passengers_typed")
 
 
+def passengers_query_files_in_place(spark: SparkSession, base: str) -> DataFrame:
+    """What a table over the manifest files shows while files come and go: files, lines and malformed lines.
+
+    The table is defined once.  It is queried after each arrival of files, and
+    once more after those of the first arrival are gone.
+    """
+    _, schema = _schema(spark, base)
+    root = new_run_dir(spark, "passengers_query_files_in_place")
+    landing, table = f"{root}/landing", own_table("staging.passengers_in_place", root)
+    files = select_files(read_table(spark, base, "landed_files"), read_table(spark, base, "feed_config"), recursive=True, feeds=["passengers"])
+    tables.file_system(spark, root).mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing))
+    create_csv_table(spark, table, landing, schema.names)
+    waves = [r[0] for r in files.select("arrival_wave").distinct().orderBy(F.col("arrival_wave").asc_nulls_last()).collect()]
+    seen = []
+
+    def look() -> None:
+        seen.append((len(seen) + 1, *read_csv_table(spark, table).agg(
+            F.countDistinct(FILE), F.count(F.lit(1)), F.count_if(F.col(N_FIELDS) != len(schema.fields))).first()))
+
+    for k, wave in enumerate(waves):
+        # Each arrival has a folder of its own.
+        land_feed_files(spark, base, "passengers", f"{landing}/arrival-{k}", where=F.col("arrival_wave").eqNullSafe(F.lit(wave)))
+        look()
+    if waves:
+        tables.file_system(spark, landing).delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{landing}/arrival-0"), True)
+        look()
+    return spark.createDataFrame(seen, "step INT, n_files BIGINT, n_rows BIGINT, n_malformed BIGINT")
+
+
 def bad_records_descriptors(spark: SparkSession, base: str) -> DataFrame:
     """One JSON descriptor per bad manifest line (file, line, text, reason) under a bad-records folder."""
     f, schema = _schema(spark, base)
