@@ -68,6 +68,11 @@ def timestamp_or_null(text: Column, fmt: str = DEFAULT_TIMESTAMP_FORMAT) -> Colu
     return F.when(text.rlike(_text_shape(fmt)), value)
 
 
+def utc_date(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+
+
 def cast_text(text: Column, dtype: T.DataType, date_format: str | None = None,
               timestamp_format: str | None = None) -> Column:
     """Typed value of ``text`` for a declared column type, NULL when it does not fit."""

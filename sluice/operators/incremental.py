@@ -16,7 +16,7 @@ Options:
 * ``force`` loads files again even when the ledger holds them (rows repeat);
 * ``validate`` is a dry run: it reports what a load would take and writes
   nothing;
-* ``merge_schema`` adds header columns the target lacks as STRING columns;
+* ``merge_schema`` adds header columns or JSON fields the target lacks as STRING columns;
   without it such files make the load raise before any write;
 * ``recursive`` includes files in subfolders of the landing folder.
 """
@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.json import field_map, is_clean_object
 from sluice.operators import rescue, tables
 from sluice.operators.quality import ts_literal
 from sluice.sources.landed import Feed, normalize_uri, select_files
@@ -86,6 +87,14 @@ class Ledger:
         return (self.rows().filter(F.col("target_table") == target_table)
                 .select(normalize_uri(F.col("file_path")).alias("file_path")).distinct())
 
+    def pending(self, files: DataFrame, target_table: str) -> DataFrame:
+        """Those of ``files`` (file_path) not loaded into the target yet, written down so that the list stays as it is."""
+        new = files.select(normalize_uri(F.col("file_path")).alias("file_path")).distinct().join(
+            self.loaded_paths(target_table), "file_path", "left_anti")
+        path = f"{self.path}-pending/{uuid.uuid4().hex[:12]}"
+        new.write.parquet(path)
+        return self.spark.read.schema(new.schema).parquet(path)
+
     def next_load_id(self, target_table: str | None = None) -> int:
         """One more than the last load, of one target or of all; the number of an undone load is not used again."""
         entries = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
@@ -114,10 +123,10 @@ def parse_feed_lines(feed: Feed, lines: DataFrame, schema: T.StructType,
                      extra_columns: list[str] | None = None) -> DataFrame:
     """Typed rows of landed lines; a bad line keeps its text in ``_corrupt_record``."""
     if feed.file_format == "json":
-        parsed = rescue.rescue_json(lines, schema, feed.date_format, feed.timestamp_format)
+        wider = T.StructType(schema.fields + [T.StructField(c, T.StringType()) for c in extra_columns or []])
+        parsed = rescue.rescue_json(lines, wider, feed.date_format, feed.timestamp_format, keep=["source_file", "line_no", "line"])
         bad = F.col(rescue.RESCUED).isNotNull() | F.col(rescue.CORRUPT).isNotNull()
-        return parsed.withColumn(rescue.CORRUPT, F.when(bad, F.coalesce(
-            F.col(rescue.CORRUPT), F.to_json(F.col(rescue.RESCUED))))).drop(rescue.RESCUED)
+        return parsed.withColumn(rescue.CORRUPT, F.when(bad, F.col("line"))).drop(rescue.RESCUED, "line")
     return rescue.rescue_csv(lines, schema, feed.date_format, feed.timestamp_format,
                              extra_columns=extra_columns, corrupt_on_cast=True, rescue_unknown=False)
 
@@ -129,6 +138,18 @@ def header_drift(lines: DataFrame, known: list[str]) -> DataFrame:
             .filter(F.col("column").isNotNull() & ~F.col("column").isin(known)))
 
 
+def json_drift(lines: DataFrame, known: list[str]) -> DataFrame:
+    """(source_file, column) for every field with a value whose name, ignoring case, is not in ``known``.
+
+    Of names that differ only in case, the smallest stands for all.
+    """
+    fields = lines.select("source_file", field_map(F.col("line")).alias("fields")).filter(is_clean_object(F.col("fields")))
+    named = (fields.select("source_file", F.explode("fields").alias("name", "value"))
+             .filter(F.col("value").isNotNull() & ~F.lower("name").isin([k.lower() for k in known])).select("source_file", "name").distinct())
+    first = named.groupBy(F.lower("name").alias("any_case")).agg(F.min("name").alias("column"))
+    return named.withColumn("any_case", F.lower("name")).join(first, "any_case").select("source_file", "column").distinct()
+
+
 def load_files(spark: SparkSession, feed: Feed, feed_config: DataFrame, listing: DataFrame,
                lines: DataFrame, target_table: str, target_root: str, ledger: Ledger,
                now: dt.datetime, force: bool = False, merge_schema: bool = False,
@@ -149,26 +170,20 @@ def load_files(spark: SparkSession, feed: Feed, feed_config: DataFrame, listing:
     declared = [f.name for f in schema.fields]
     current = _target_columns(spark, target_table)
     known = declared + [c for c in current if c not in declared]
-    extra_cols: list[str] = [c for c in current if c not in declared and c not in _SYSTEM_COLUMNS]
-    if feed.file_format == "csv":
-        drift = header_drift(chosen, known)
-        if validate:
-            raising = drift.select("source_file").distinct().withColumn("would_raise", F.lit(not merge_schema))
-            parsed = parse_feed_lines(feed, chosen, schema, extra_cols)
-            report = _report(parsed, files)
-            return (report.join(raising, "source_file", "left")
-                    .withColumn("would_raise", F.coalesce("would_raise", F.lit(False))))
-        new_cols = [r["column"] for r in drift.groupBy("column").agg(F.min("source_file").alias("f"))
-                    .orderBy("f", "column").collect()]
-        if new_cols and not merge_schema:
-            offending = drift.select("source_file").distinct().orderBy("source_file").limit(5).collect()
-            raise SchemaMismatchError(
-                f"{target_table}: files carry columns the target lacks ({', '.join(sorted(set(new_cols)))}): "
-                + ", ".join(r[0] for r in offending))
-        extra_cols += [c for c in dict.fromkeys(new_cols) if c not in extra_cols]
+    extra_cols: list[str] = [c for c in current if c not in declared and c not in SYSTEM_COLUMNS]
+    drift = header_drift(chosen, known) if feed.file_format == "csv" else json_drift(chosen, known)
     if validate:
-        parsed = parse_feed_lines(feed, chosen, schema, extra_cols)
-        return _report(parsed, files).withColumn("would_raise", F.lit(False))
+        raising = drift.select("source_file").distinct().withColumn("would_raise", F.lit(not merge_schema))
+        report = _report(parse_feed_lines(feed, chosen, schema, extra_cols), files)
+        return (report.join(raising, "source_file", "left")
+                .withColumn("would_raise", F.coalesce("would_raise", F.lit(False))))
+    found = drift.groupBy("column").agg(F.min("source_file").alias("file")).orderBy("file", "column").collect()
+    new_cols = [r["column"] for r in found]
+    if new_cols and not merge_schema:
+        raise SchemaMismatchError(
+            f"{target_table}: files carry columns the target lacks: "
+            + ", ".join(f"{r['column']} ({r['file']})" for r in found))
+    extra_cols += [c for c in dict.fromkeys(new_cols) if c not in extra_cols]
     # Fix the file list before anything is written: the ledger rows added by
     # this load must not change which files the load (and its report) covers.
     pending = f"{ledger.path}-pending/{uuid.uuid4().hex[:12]}"
@@ -186,7 +201,7 @@ def load_files(spark: SparkSession, feed: Feed, feed_config: DataFrame, listing:
     return _report(spark.read.parquet(out), files)
 
 
-_SYSTEM_COLUMNS = ("source_file", "line_no", rescue.CORRUPT, rescue.RESCUED, "load_id")
+SYSTEM_COLUMNS = ("source_file", "line_no", rescue.CORRUPT, rescue.RESCUED, "load_id")
 
 
 def _target_columns(spark: SparkSession, target_table: str) -> list[str]:

@@ -9,14 +9,12 @@ number and overwrites it.  One ledger may serve many tables.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import tables
 from sluice.operators.incremental import Ledger
-from sluice.sources.landed import normalize_uri
 
 
 class LoadedTable:
@@ -29,11 +27,7 @@ class LoadedTable:
 
     def pending(self, files: DataFrame) -> DataFrame:
         """Those of ``files`` (file_path) that no load has brought yet, written down so that the list stays as it is."""
-        new = files.select(normalize_uri(F.col("file_path")).alias("file_path")).distinct().join(
-            self.ledger.loaded_paths(self.name), "file_path", "left_anti")
-        path = f"{self.ledger.path}-pending/{uuid.uuid4().hex[:12]}"
-        new.write.parquet(path)
-        return self.spark.read.schema(new.schema).parquet(path)
+        return self.ledger.pending(files, self.name)
 
     def add(self, rows: DataFrame, files: DataFrame, now: dt.datetime) -> int:
         """Load ``rows``, which come from ``files``; the load's number."""

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from sluice.functions import csv as csvf
-from sluice.functions.casts import timestamp_or_null
+from sluice.functions.casts import timestamp_or_null, utc_date
 from sluice.operators import incremental, layout, rescue, tables
 from sluice.operators.rescue import CORRUPT
 from sluice.plans.common import FIXED_RUN_TIME, feed, feed_lines, place
@@ -165,6 +165,15 @@ def load_temporal_formats(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("parse_failed", F.col("event_time_text").isNotNull() & F.col("event_time").isNull()))
 
 
+def events_late_by_wave(spark: SparkSession, base: str, threshold: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """Per arrival wave: events, those older than their file by more than ``threshold``, and those of unknown age."""
+    files = read_table(spark, base, "landed_files").select(F.col("file_path").alias("source_file"), "modified_at", "arrival_wave")
+    age = F.unix_micros("modified_at") - F.unix_micros("event_time")
+    return (load_temporal_formats(spark, base).join(files, "source_file", "left").groupBy("arrival_wave")
+            .agg(F.count(F.lit(1)).alias("n_events"), F.count_if(age > threshold // dt.timedelta(microseconds=1)).alias("n_late"),
+                 F.count_if(age.isNull()).alias("n_unknown")))
+
+
 def ledger_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Ledger against landing area per target: missing, loaded once, repeated or orphaned files."""
     cfg = read_table(spark, base, "feed_config").filter(F.col("target_table").isNotNull())
@@ -223,7 +232,7 @@ def events_daily_gold(spark: SparkSession, base: str) -> DataFrame:
     no_id = rows.filter(F.col("event_id").isNull()).select("event_id", "event_time", "user_id",
                                                            "event_type", "amount")
     events = first.unionByName(no_id)
-    return (events.groupBy(F.to_date("event_time").alias("event_date"), "event_type")
+    return (events.groupBy(utc_date(F.col("event_time")).alias("event_date"), "event_type")
             .agg(F.count(F.lit(1)).alias("n_events"), F.countDistinct("user_id").alias("n_users"),
                  F.sum("amount").alias("total_amount")))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions import json as jsonf
-from sluice.functions.casts import date_or_null, double_or_null
+from sluice.functions.casts import date_or_null, double_or_null, utc_date
 from sluice.operators import quality, rescue, tables
 from sluice.operators.rescue import CORRUPT, RESCUED
 from sluice.plans.common import FIXED_RUN_TIME, feed, feed_lines, place
@@ -31,7 +31,7 @@ def rescue_json_orders(spark: SparkSession, base: str) -> DataFrame:
     return rescued_orders(spark, base)
 
 
-def quarantine_load(spark: SparkSession, base: str, now: dt.datetime = FIXED_RUN_TIME) -> DataFrame:
+def quarantine_load(spark: SparkSession, base: str, now: dt.datetime = FIXED_RUN_TIME, valid: str = VALID_ORDERS, invalid: str = INVALID_ORDERS) -> DataFrame:
     """Append the order files' valid and invalid rows to their bronze tables; the rows of this load, with ``is_valid``.
 
     One pass parses the lines and writes them parted by validity; the files
@@ -42,7 +42,7 @@ def quarantine_load(spark: SparkSession, base: str, now: dt.datetime = FIXED_RUN
     root = new_run_dir(spark, "quarantine")
     rows.withColumn("is_valid", rescue.is_valid(rows)).write.partitionBy("is_valid").parquet(f"{root}/parsed")
     loaded = spark.createDataFrame([], rows.schema).withColumn("is_valid", F.lit(True))
-    for table, flag in ((VALID_ORDERS, True), (INVALID_ORDERS, False)):
+    for table, flag in ((valid, True), (invalid, False)):
         files = tables.adopt_files(spark, table, f"{root}/parsed/is_valid={str(flag).lower()}", rows.schema, f"{root}/{table.replace('.', '_')}")
         if files:
             loaded = loaded.unionByName(spark.read.schema(rows.schema).parquet(*files).withColumn("is_valid", F.lit(flag)))
@@ -148,7 +148,7 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     """Per order file: valid dated rows, rows arriving more than a week late, and the worst lateness."""
     rows = valid_orders(spark, base).filter(F.col("orderdate").isNotNull())
     landed = read_table(spark, base, "landed_files").select(
-        F.col("file_path").alias("source_file"), F.to_date("modified_at").alias("arrived"))
+        F.col("file_path").alias("source_file"), utc_date(F.col("modified_at")).alias("arrived"))
     lateness = F.datediff(F.col("arrived"), F.col("orderdate"))
     return (rows.join(landed, "source_file", "inner")
             .groupBy("source_file")

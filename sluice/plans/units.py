@@ -167,6 +167,18 @@ def unit_history_integrity_check(spark: SparkSession, base: str) -> DataFrame:
             .filter(F.col("issue").isNotNull()).distinct())
 
 
+def unit_attribute_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Each attribute that changed from one version of a unit to the next: what, when, from what and to what."""
+    following = Window.partitionBy(*KEYS).orderBy("start_date")
+    versions = _history(spark, base).select(*KEYS, "start_date", F.struct(*TRACKED).alias("now"))
+    pairs = versions.withColumn("before", F.lag("now").over(following)).filter(F.col("before").isNotNull())
+    changes = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col("before")[c].alias("old_value"), F.col("now")[c].alias("new_value"))
+                        for c in TRACKED])
+    return (pairs.select(*KEYS, F.col("start_date").alias("changed_at"), F.inline(changes))
+            .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select(*KEYS, "attribute", "old_value", "new_value", "changed_at"))
+
+
 def concat_key_collisions(spark: SparkSession, base: str) -> DataFrame:
     """Composite keys whose concatenated text is equal, which would corrupt a text-keyed merge."""
     hist = _history(spark, base).select(F.col("pk1").cast("string").alias("pk1"), "pk2")
@@ -203,3 +215,15 @@ DELETE_WHERE_SQL = """
 SELECT * FROM unit_history
 WHERE NOT coalesce(active_status = 'N' AND end_date < TIMESTAMPTZ '2024-01-01 00:00:00+00', false)
 """
+
+UNIT_ATTRIBUTE_CHANGES_SQL = """
+WITH long AS (
+  SELECT pk1, pk2, start_date, unnest(['dim1', 'dim2', 'dim3', 'dim4']) AS attribute, unnest([dim1, dim2, dim3, dim4]) AS value
+  FROM unit_history
+), paired AS (
+  SELECT *, lag(value) OVER key AS old_value, row_number() OVER key AS version FROM long
+  WINDOW key AS (PARTITION BY pk1, pk2, attribute ORDER BY start_date)
+)
+SELECT pk1, pk2, attribute, old_value, value AS new_value, start_date AS changed_at
+FROM paired WHERE version > 1 AND old_value IS DISTINCT FROM value
+"""
