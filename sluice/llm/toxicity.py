@@ -30,6 +30,9 @@ FEATURES = 512
 LEAST_TEXTS = 5
 LEAST_EVIDENCE = 30.0
 
+#: Bytes of text handled at once; each takes some 50 bytes of working memory.
+SLICE = 1 << 19
+
 _LETTERS = np.full(256, 32, dtype=np.uint64)  # all that is no letter is one mark
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
@@ -53,7 +56,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, BUCKETS), dtype=np.int64)
     for batch in batches:
         trusted = np.array(batch.column(0).to_pylist(), dtype=np.int64)
-        for part in slices(batch.column(1)):
+        for part in slices(batch.column(1), SLICE):
             texts, buckets = grams(part)
             found = np.unique(texts * BUCKETS + buckets)
             from_trusted = trusted[part.first + found // BUCKETS]
@@ -69,7 +72,7 @@ def active(texts: pa.Array, chosen: np.ndarray) -> Active:
     number = np.full(BUCKETS, -1, dtype=np.int64)
     number[chosen] = np.arange(len(chosen))
     found = [np.zeros(0, np.int64)]
-    for part in slices(texts):
+    for part in slices(texts, SLICE):
         owner, buckets = grams(part)
         feature = number[buckets]
         held = feature >= 0
