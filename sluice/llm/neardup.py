@@ -82,18 +82,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = kept(sketches.filter("n_shingles > 0").groupBy("item").agg(
         F.min(F.struct("text_key", "n_shingles", "sketch", "parity")).alias("s"), F.min("doc_id").alias("low"))
         .select("item", F.col("s.text_key").alias("text_key"), F.col("s.n_shingles").alias("size"), "s.sketch", "s.parity", "low"), "sets")
-    values = sets.select("item", "size", F.explode("sketch").alias("value"))
+    values = sets.select("item", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").count().filter("count > 1")
-    ranked = (values.join(shared, "value", "left").groupBy("item", "size")
-              .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(1)).alias("count"), "value"))).alias("values")))
+    # Values that no other set has are the rarest; they take up places among those to post, but need no posting.
+    ranked = values.join(shared, "value").groupBy("item").agg(F.array_sort(F.collect_list(F.struct("count", "value"))).alias("values"))
+    sized = ranked.join(sets.select("item", "size", *parity_columns(PARITY)), "item")
     # A set this small and all that are like it lie whole in their sketches.
     least = F.when(F.col("size") * 100 <= SKETCH * percent, F.ceil(F.col("size") * percent / 100)).otherwise(SHARED)
-    rarest = F.slice("values", F.lit(1), (F.size("values") - least + 1).cast("int"))
-    listed = ranked.select("item", F.transform(F.filter(rarest, lambda v: v["count"] > 1), lambda v: v["value"]).alias("keys"))
-    postings = kept(posted(listed.filter(F.size("keys") > 0).join(sets.select("item", "size", *parity_columns(PARITY)), "item")).drop("at"),
-                    "postings")
+    room = F.greatest(F.size("values") - least + 1, F.lit(0)).cast("int")
+    keys = F.transform(F.slice("values", F.lit(1), room), lambda v: v["value"])
+    postings = kept(posted(sized.withColumn("keys", keys).drop("values")).drop("at"), "postings")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
+        # Written first, so that Spark knows how few they are and need not shuffle all sketches for them.
+        pairs = kept(pairs, "pairs")
         a = sets.select(F.col("item").alias("a"), F.col("sketch").alias("of_a"))
         b = sets.select(F.col("item").alias("b"), F.col("sketch").alias("of_b"))
         union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, SKETCH)
