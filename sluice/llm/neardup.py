@@ -104,9 +104,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         # Written first, so that Spark knows its size and sends it to the texts where it is small.
         owners = kept(likely.select(F.explode(F.array("a", "b")).alias("item")).distinct()
                       .join(sets.select("item", "text_key"), "item"), "owners")
-        members = kept(rows.join(owners, "text_key").select("item", "text")
-                       .mapInArrow(partial(_full_sets, width=width), "item long, members array<long>")
-                       .dropDuplicates(["item"]), "members")
+        # Not written: the one shuffle that drops repeated rows also brings both sets of a pair to their joins.
+        members = (rows.join(owners, "text_key").select("item", "text")
+                   .mapInArrow(partial(_full_sets, width=width), "item long, members array<long>").dropDuplicates(["item"]))
         return similar_members(likely, members, percent)
 
     found = classes(postings, lambda x, y: may_be_similar(x, y, percent, PARITY), confirmed)
