@@ -11,26 +11,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from sluice.functions.casts import cast_text, double_or_null
 
 WHOLE = "record map<string,string>, mark bigint"
 
 
+def whole_record(line: Column) -> Column:
+    """A line read as the first member of an object whose second, a hash of the line, must follow.
+
+    ``from_json`` ignores text after the value it reads; such text shows in a missing hash.
+    """
+    text = F.concat(F.lit('{"record":'), line, F.lit(',"mark":'), F.xxhash64(line).cast("string"), F.lit("}"))
+    return F.from_json(text, WHOLE, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def fields_of(whole: Column, line: Column) -> Column:
+    """The field map of a line that :func:`whole_record` read; for a column of its own, as it names ``whole`` twice."""
+    return F.when(whole["mark"] == F.xxhash64(line), whole["record"])
+
+
 def field_map(line: Column) -> Column:
     """Top-level fields of a JSON object line as text, NULL when the line is not exactly one object.
 
     Duplicate keys are kept, so :func:`is_clean_object` can reject them.
-
-    ``from_json`` ignores text after the value it reads.  So the line is read as
-    the first member of an object whose second, a hash of the line, must follow.
     """
-    mark = F.xxhash64(line)
-    text = F.concat(F.lit('{"record":'), line, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
-    whole = F.from_json(text, WHOLE, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The filter names the parsed value once, so it is parsed once.
-    return F.get(F.filter(F.array(whole), lambda w: w["mark"] == mark), F.lit(0))["record"]
+    return F.get(F.filter(F.array(whole_record(line)), lambda w: w["mark"] == F.xxhash64(line)), F.lit(0))["record"]
 
 
 def is_clean_object(fields: Column) -> Column:
@@ -39,22 +44,6 @@ def is_clean_object(fields: Column) -> Column:
     return fields.isNotNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
 
 
-def json_number_or_null(text: Column) -> Column:
-    """DOUBLE from a JSON number or from a string holding a decimal number."""
-    return double_or_null(text)
-
-
-def typed_field(fields: Column, name: str, dtype: T.DataType, date_format: str | None = None,
-                timestamp_format: str | None = None) -> tuple[Column, Column]:
-    """(text, typed value) of one declared field; value is NULL when the cast fails."""
-    text = F.try_element_at(fields, F.lit(name))
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        value = json_number_or_null(text)
-    else:
-        value = cast_text(text, dtype, date_format, timestamp_format)
-    return text, value
-
-
 def rescue_entries(fields: Column, declared: list[str], failed: list[tuple[str, Column, Column]]) -> Column:
     """Key-sorted map of unknown non-null fields plus failed casts; NULL when empty.
 

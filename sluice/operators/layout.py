@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from contextlib import contextmanager
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,12 +34,6 @@ def _conf(spark: SparkSession, settings: dict):
                 spark.conf.set(k, v)
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "errorifexists") -> None:
-    """Write ``df`` partitioned by ``by``; rows of one value are clustered first so each
-    task writes few partition folders.  NULL values get a partition of their own."""
-    df.repartition(*by).write.mode(mode).partitionBy(*by).parquet(path)
-
-
 def write_compacted(spark: SparkSession, df: DataFrame, path: str, target_bytes: int = 128 << 20,
                     mode: str = "errorifexists") -> None:
     """Write without small files.
@@ -54,19 +49,22 @@ def write_compacted(spark: SparkSession, df: DataFrame, path: str, target_bytes:
         df.hint("rebalance").write.mode(mode).parquet(path)
 
 
-def compact(spark: SparkSession, table: str, table_root: str, target_bytes: int = 128 << 20) -> dict:
+def compact(spark: SparkSession, table: str, table_root: str, target_bytes: int = 128 << 20, partition_by: list[str] | None = None) -> dict:
     """Rewrite ``table`` into about ``ceil(bytes / target_bytes)`` files, never more than before.
 
     Only the file list and sizes reach the driver.  Partitions are merged
     without a shuffle (``coalesce``), which also keeps any existing clustering
-    order; the new files replace the old ones in one catalog step.
+    order; the new files replace the old ones in one catalog step.  With
+    ``partition_by`` the table stays partitioned, and each partition has a file
+    of its own at least.
     """
     location = tables.table_location(spark, table)
     before = tables.data_files(spark, location)
     total = sum(size for _, size in before)
     n_target = max(1, min(len(before) or 1, math.ceil(total / target_bytes)))
     rows = spark.read.table(table)
-    new_path = tables.replace_table(spark, table, rows.coalesce(n_target), table_root)
+    rows = rows.hint("rebalance", *partition_by) if partition_by else rows.coalesce(n_target)
+    new_path = tables.replace_table(spark, table, rows, table_root, partition_by)
     after = tables.data_files(spark, new_path)
     return {"files_before": len(before), "files_after": len(after), "bytes_before": total,
             "path": new_path}
@@ -80,37 +78,33 @@ def _numeric(col: Column, dtype: T.DataType) -> Column:
     return col.cast("double")
 
 
-def zorder_key(df: DataFrame, cols: list[str], bits: int = 10, rel_error: float = 0.001) -> Column:
-    """A 63-bit z-order value interleaving per-column quantile buckets.
+def with_zorder_key(df: DataFrame, cols: list[str], name: str, bits: int = 10, rel_error: float = 0.001) -> DataFrame:
+    """``df`` with a column ``name``: a z-order value that interleaves a range number of each of ``cols``.
 
-    Each column is cut into ``2**bits - 1`` buckets at approximate quantiles
+    Each column is cut into up to ``2**bits - 1`` ranges at approximate quantiles
     (one distributed pass computes all bounds; only the bounds reach the
-    driver), so skewed values still spread evenly.  NULL gets bucket 0.
+    driver), so skewed values still spread evenly.  NULL gets range 0.
     """
-    n_buckets = (1 << bits) - 1
-    probs = [i / n_buckets for i in range(1, n_buckets)]
+    most = (1 << bits) - 1
     types = {f.name: f.dataType for f in df.schema.fields}
-    nums = df.select(*[_numeric(F.col(c), types[c]).alias(c) for c in cols])
-    bounds = nums.approxQuantile(cols, probs, rel_error)
-    buckets = []
-    for c, b in zip(cols, bounds):
-        uniq = sorted(set(b))
-        value = _numeric(F.col(c), types[c])
-        arr = F.array(*[F.lit(float(x)) for x in uniq]) if uniq else F.array().cast("array<double>")
-        # 1 + number of bounds below or at the value; NULL rows land in bucket 0.
-        bucket = F.when(value.isNull(), F.lit(0)).otherwise(
-            F.size(F.filter(arr, lambda x: x <= value)) + F.lit(1))
-        # Stretch every column over the full bit width, so a column with few
+    numbers = {c: f"{name}_{i}" for i, c in enumerate(cols)}
+    keyed = df.withColumns({numbers[c]: _numeric(F.col(c), types[c]) for c in cols})
+    bounds = [sorted(set(b)) for b in keyed.approxQuantile([*numbers.values()], [i / most for i in range(1, most)], rel_error)]
+    ranges = []
+    for number, cuts in zip(numbers.values(), bounds):
+        # Finds the range by binary search; what is not a number gets one behind the last.
+        splits = [-math.inf, *(x for x in cuts if math.isfinite(x)), math.inf]
+        keyed = Bucketizer(splits=splits, inputCol=number, outputCol=f"{number}_range", handleInvalid="keep").transform(keyed)
+        found = F.when(F.col(number).isNull(), 0).otherwise(F.least(F.col(f"{number}_range"), F.lit(len(splits) - 2.0)) + 1)
+        # Stretch every column over the full bit width, so that one with few
         # distinct values still owns the high bits of the interleaved key.
-        top = len(uniq) + 1
-        buckets.append(F.floor(bucket * F.lit(float(n_buckets)) / F.lit(float(top))).cast("long"))
+        ranges.append(F.floor(found * (most / (len(splits) - 1))).cast("long"))
     key = F.lit(0).cast("long")
-    width = len(cols)
     for bit in range(bits):
-        for j, b in enumerate(buckets):
-            piece = F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * width + (width - 1 - j))
+        for j, value in enumerate(ranges):
+            piece = F.shiftleft(F.shiftright(value, bit).bitwiseAND(F.lit(1)), bit * len(cols) + (len(cols) - 1 - j))
             key = key.bitwiseOR(piece)
-    return key
+    return keyed.select("*", key.alias(name)).drop(*numbers.values(), *[f"{n}_range" for n in numbers.values()])
 
 
 def zorder_write(spark: SparkSession, df: DataFrame, cols: list[str], path: str, n_files: int) -> None:
@@ -121,7 +115,7 @@ def zorder_write(spark: SparkSession, df: DataFrame, cols: list[str], path: str,
     of the column space and its Parquet min/max statistics let filters on any
     of the columns skip it.
     """
-    keyed = df.withColumn("__z", zorder_key(df, cols))
+    keyed = with_zorder_key(df, cols, "__z")
     with _conf(spark, {"spark.sql.files.maxRecordsPerFile": 0}):
         (keyed.repartitionByRange(n_files, "__z").sortWithinPartitions("__z", *cols)
          .drop("__z").write.mode("errorifexists").parquet(path))

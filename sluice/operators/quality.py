@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.rescue import CORRUPT, RESCUED
 
 
 class EmptyInputError(RuntimeError):
@@ -42,33 +41,27 @@ def add_audit_columns(df: DataFrame, pipeline_name: str, source_system: str,
     return df.withColumns(cols)
 
 
-def add_source_file(df: DataFrame, name: str = "source_file") -> DataFrame:
-    """Record each row's input file, taken from the scan's file metadata."""
-    return df.withColumn(name, F.col("_metadata.file_path"))
-
-
 def require_rows(df: DataFrame, what: str = "input") -> None:
     """Fail the run when ``df`` is empty, before anything is written."""
     if df.isEmpty():
         raise EmptyInputError(f"{what} has no rows; nothing was written")
 
 
-def validity_counts(parsed: DataFrame) -> DataFrame:
-    """``valid_count`` and ``invalid_count`` of rescue-parsed rows in one pass."""
-    valid = F.col(RESCUED).isNull() & F.col(CORRUPT).isNull()
-    return parsed.agg(F.count_if(valid).alias("valid_count"),
-                      F.count_if(~valid).alias("invalid_count"))
+def observed(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    """``df`` with an observation that counts the failures of each rule while some action reads its rows.
+
+    A row fails where the rule's condition is false or unknown.
+    """
+    found = Observation()
+    counts = [F.count_if(~F.coalesce(condition, F.lit(False))).alias(name) for name, condition in rules.items()]
+    return df.observe(found, F.count(F.lit(1)).alias("n_checked"), *counts), found
 
 
-def rule_failures(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """Per rule, rows checked and rows failing (condition false or unknown), in one pass."""
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, cond in enumerate(rules.values()):
-        aggs.append(F.count_if(~F.coalesce(cond, F.lit(False))).alias(f"__f{i}"))
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{name}', __f{i}" for i, name in enumerate(rules))
-    return wide.select(F.expr(f"stack({len(rules)}, {stack}) as (rule, n_failed)"),
-                       F.col("__n").alias("n_checked")).select("rule", "n_checked", "n_failed")
+def rule_failures(spark: SparkSession, found: Observation) -> DataFrame:
+    """Per rule, rows checked and rows failing, once the observed rows were read."""
+    counts = dict(found.get)
+    n_checked = counts.pop("n_checked")
+    return spark.createDataFrame([(rule, n_checked, n) for rule, n in counts.items()], "rule STRING, n_checked BIGINT, n_failed BIGINT")
 
 
 def latest_rows(df: DataFrame, n: int, order: list[Column]) -> DataFrame:

@@ -17,6 +17,9 @@ is parsed once.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,23 +49,27 @@ def rescue_json(lines: DataFrame, schema: T.StructType, date_format: str | None
     its text in ``_corrupt_record`` with every other column NULL.  Blank lines
     give no row.
 
-    The line is parsed once into a field map in its own projection; the
-    optimizer keeps that projection apart because the map is used many times.
+    Each step stands in a projection of its own and is used more than once by
+    the next, so the optimizer keeps them apart and nothing is computed twice.
     """
     keep = _key_cols(lines, keep)
-    line = F.col(line_col)
-    parsed = (lines.filter(~csvf.is_blank(line))
-              .select(*keep, line.alias("__line"), jsonf.field_map(line).alias("__m")))
+    line, names = F.col(line_col), schema.names
+    read = lines.filter(~csvf.is_blank(line)).select(*keep, line.alias("__line"), jsonf.whole_record(line).alias("__whole"))
+    fields = read.select(*keep, "__line", jsonf.fields_of(F.col("__whole"), F.col("__line")).alias("__any"))
+    clean = fields.select(*keep, "__line", F.when(jsonf.is_clean_object(F.col("__any")), F.col("__any")).alias("__m"))
     m = F.col("__m")
-    ok = jsonf.is_clean_object(m)
-    typed, failed = [], []
-    for f in schema.fields:
-        text, value = jsonf.typed_field(m, f.name, f.dataType, date_format, timestamp_format)
-        typed.append(F.when(ok, value).alias(f.name))
-        failed.append((f.name, text, text.isNotNull() & value.isNull()))
-    rescued = jsonf.rescue_entries(m, [f.name for f in schema.fields], failed)
-    row = F.struct(*typed, F.when(ok, rescued).alias(RESCUED), F.when(~ok, F.col("__line")).alias(CORRUPT))
+    texts = clean.select("*", *[F.try_element_at(m, F.lit(name)).alias(f"__text{i}") for i, name in enumerate(names)])
+    typed = texts.select("*", *[cast_text(F.col(f"__text{i}"), f.dataType, date_format, timestamp_format).alias(f"__value{i}")
+                                for i, f in enumerate(schema.fields)])
+    failed = [(name, F.col(f"__text{i}"), F.col(f"__text{i}").isNotNull() & F.col(f"__value{i}").isNull()) for i, name in enumerate(names)]
+    # Most records fit.  They have no fields but declared ones and no failed cast, which is quick to see.
+    known = sum((F.map_contains_key(m, F.lit(name)).cast("int") for name in names), F.lit(0))
+    drifted = (F.size(m) > known) | reduce(or_, [flag for *_, flag in failed], F.lit(False))
+    rescued = F.when(drifted, jsonf.rescue_entries(m, names, failed))
+    parsed = typed.select(*keep, *[F.col(f"__value{i}").alias(name) for i, name in enumerate(names)],
+                          rescued.alias(RESCUED), F.when(m.isNull(), F.col("__line")).alias(CORRUPT))
     # A generator keeps later filters above the parse, which they would repeat below it.
+    row = F.struct(*[F.col(f"`{c}`") for c in [*names, RESCUED, CORRUPT]])
     return parsed.select(*keep, F.inline(F.array(row)))
 
 

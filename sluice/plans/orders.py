@@ -12,7 +12,7 @@ from sluice.functions import json as jsonf
 from sluice.functions.casts import date_or_null, double_or_null, utc_date
 from sluice.operators import quality, rescue, tables
 from sluice.operators.rescue import CORRUPT, RESCUED
-from sluice.plans.common import FIXED_RUN_TIME, feed, feed_lines, place
+from sluice.plans.common import FIXED_RUN_TIME, feed, feed_lines, own_table, place
 from sluice.session import new_run_dir
 from sluice.sources.landed import read_table
 
@@ -134,8 +134,11 @@ def quality_rules() -> dict:
 
 
 def quality_rule_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Failures per data-quality rule over the parsed orders, in one pass."""
-    return quality.rule_failures(rescued_orders(spark, base), quality_rules())
+    """Write the parsed orders and return the failures per data-quality rule, counted by that same write."""
+    root = new_run_dir(spark, "quality_rule_metrics")
+    rows, found = quality.observed(rescued_orders(spark, base), quality_rules())
+    tables.replace_table(spark, own_table("bronze.orders_checked", root), rows, f"{root}/orders")
+    return quality.rule_failures(spark, found)
 
 
 def valid_orders(spark: SparkSession, base: str) -> DataFrame:
