@@ -6,17 +6,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from sluice.functions import csv as csvf
 from sluice.functions.casts import timestamp_or_null, utc_date
 from sluice.operators import incremental, layout, rescue, tables
 from sluice.operators.rescue import CORRUPT
-from sluice.plans.common import FIXED_RUN_TIME, feed, feed_lines, place
-from sluice.sources.files import read_files_as_lines, write_landing_files
-from sluice.sources.landed import LINE_TABLES, normalize_uri, read_table, select_files
-from sluice.streaming.sinks import run_available_now, run_until_idle
+from sluice.operators.loads import LoadedTable
+from sluice.plans.common import FIXED_RUN_TIME, arrivals, feed, feed_lines, own_table, place
+from sluice.session import new_run_dir
+from sluice.sources.landed import LINE_TABLES, lines_of, normalize_uri, read_table, select_files
 
 TARGET = "bronze.events"
 EVENT_COLUMNS = ["event_id", "event_time", "user_id", "event_type", "amount", "props"]
@@ -220,23 +219,86 @@ def clean_events(bronze: DataFrame) -> DataFrame:
             .withColumn("event_type", F.lower(F.trim(F.col("event_type")))))
 
 
-def events_daily_gold(spark: SparkSession, base: str) -> DataFrame:
-    """Clean events per UTC day and event type: events, users and amount; each event id once."""
-    loader = merged_bronze(spark, base, "events_daily_gold")
-    rows = clean_events(loader.target_rows()).filter(F.col("event_time").isNotNull())
-    # One row per event id, the copy with the smallest (source_file, line_no);
+def distinct_events(bronze: DataFrame) -> DataFrame:
+    """Clean events with a time, each event id once: the row of the smallest (source_file, line_no).  Those without an id all stay."""
+    rows = clean_events(bronze).filter(F.col("event_time").isNotNull())
     # min_by aggregates partially, so a hot user never lands in one task whole.
     first = rows.filter(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.min_by(
         F.struct("event_time", "user_id", "event_type", "amount"),
         F.struct("source_file", "line_no")).alias("r")).select("event_id", "r.*")
-    no_id = rows.filter(F.col("event_id").isNull()).select("event_id", "event_time", "user_id",
-                                                           "event_type", "amount")
-    events = first.unionByName(no_id)
+    no_id = rows.filter(F.col("event_id").isNull()).select("event_id", "event_time", "user_id", "event_type", "amount")
+    return first.unionByName(no_id)
+
+
+def events_daily_gold(spark: SparkSession, base: str) -> DataFrame:
+    """Clean events per UTC day and event type: events, users and amount; each event id once."""
+    events = distinct_events(merged_bronze(spark, base, "events_daily_gold").target_rows())
     return (events.groupBy(utc_date(F.col("event_time")).alias("event_date"), "event_type")
             .agg(F.count(F.lit(1)).alias("n_events"), F.countDistinct("user_id").alias("n_users"),
                  F.sum("amount").alias("total_amount")))
 
 
+def sessions(events: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """Each user's events (user_id, event_time, amount) in sessions that pauses of more than ``gap`` part.
+
+    Sessions are first made within each day, then joined across days, so not
+    even the busiest user's events have to be sorted in one task.
+    """
+    pause = F.lit(gap // dt.timedelta(microseconds=1))
+
+    def joined(parts: DataFrame, within: list[str]) -> DataFrame:
+        along = Window.partitionBy(*within).orderBy("start", "end")
+        before = F.max(F.unix_micros("end")).over(along.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.coalesce(F.unix_micros("start") - before > pause, F.lit(True))
+        return (parts.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(along)).groupBy(*within, "session")
+                .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"), F.sum("total").alias("total")))
+
+    single = events.select("user_id", F.col("event_time").alias("start"), F.col("event_time").alias("end"), F.lit(1).alias("n"),
+                           F.col("amount").alias("total"), utc_date(F.col("event_time")).alias("day"))
+    return joined(joined(single, ["user_id", "day"]), ["user_id"]).select(
+        "user_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"), F.col("n").alias("n_events"),
+        F.col("total").alias("total_amount"))
+
+
+def events_user_sessions(spark: SparkSession, base: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Sessions of all users, parted by half an hour without an event."""
+    events = distinct_events(merged_bronze(spark, base, "events_user_sessions").target_rows())
+    return sessions(events.filter(F.col("event_id").isNotNull() & F.col("user_id").isNotNull()), gap)
+
+
+def events_load_rollback(spark: SparkSession, base: str) -> DataFrame:
+    """Load events arrival by arrival, undo the first load, and load its files again: files and rows per load after each step."""
+    root = new_run_dir(spark, "events_load_rollback")
+    f, landed = feed(spark, base, "events"), read_table(spark, base, "landed_files")
+    files = select_files(landed, read_table(spark, base, "feed_config"), recursive=True, feeds=["events"])
+    target = LoadedTable(spark, own_table(TARGET, root), f"{root}/events", incremental.Ledger(spark, f"{root}/ledger").open())
+    report = []
+
+    def load(arrived) -> None:
+        new = target.pending(files.filter(arrived))
+        lines = lines_of(read_table(spark, base, LINE_TABLES["events"]), new)
+        schema = f.schema(spark)
+        extra = incremental.header_drift(lines, schema.names).select("column").distinct().orderBy("column").collect()
+        target.add(incremental.parse_feed_lines(f, lines, schema, [r[0] for r in extra]), new, FIXED_RUN_TIME)
+
+    def note() -> None:
+        n_files = dict(target.ledger.rows().groupBy("load_id").count().collect())
+        n_rows = dict(target.rows().groupBy("load_id").count().collect())
+        step = max((r[0] for r in report), default=0) + 1
+        report.extend((step, number, n, n_rows.get(number, 0)) for number, n in n_files.items())
+
+    steps = arrivals(files)
+    for arrived in steps:
+        load(arrived)
+        note()
+    if steps:
+        target.undo(1)
+        note()
+        load(F.lit(True))
+        note()
+    return spark.createDataFrame(report, "step INT, load_no INT, n_files BIGINT, n_rows BIGINT")
+
+
 def compact_small_files(spark: SparkSession, base: str, target_bytes: int = 128 << 20) -> DataFrame:
     """Bronze events written one file per source file, then compacted into few large files."""
     loader = merged_bronze(spark, base, "compact_small_files")
