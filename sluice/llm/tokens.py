@@ -28,8 +28,8 @@ _SPACED = re.compile("|".join(f" ?{unit}" for unit in _UNITS) + f"|[{_BLANK}]+(?
 #: For tokenizers that drop white space.
 _WORD = re.compile("|".join(_UNITS))
 
-#: Distinct pieces kept by a worker, about 80 MB of them, as they stay when it goes on to other jobs; a full cache is emptied.
-CACHE_PIECES = 500_000
+#: Distinct pieces kept by a worker, about 150 MB of them, as they stay when it goes on to other jobs; a full cache is emptied.
+CACHE_PIECES = 1_000_000
 
 _encoders: dict[str, "Encoder"] = {}
 
