@@ -118,7 +118,7 @@ def scd3_apply(target: DataFrame, source: DataFrame, keys: list[str], tracked: s
 
 def scd2_apply(history: DataFrame, source: DataFrame, keys: list[str], tracked: list[str],
                effective: Column, status: str = "active_status", start: str = "start_date",
-               end: str = "end_date") -> DataFrame:
+               end: str = "end_date", noted: dict[str, Column] | None = None) -> DataFrame:
     """Type 2: close changed active versions and open new ones at the source row's effective time.
 
     ``source`` holds one row per key and ``effective`` is evaluated on it (a
@@ -127,7 +127,8 @@ def scd2_apply(history: DataFrame, source: DataFrame, keys: list[str], tracked:
     versions closed (``'N'``, end = effective time) and one new ``'Y'``
     version ending 9999-12-31; a key with no active version just gets the new
     version.  Keys absent from the source and closed versions are unchanged.
-    Applying the same source twice changes nothing.
+    Applying the same source twice changes nothing.  ``noted`` fills further
+    columns of the history in the versions that this call opens.
     """
     hist_cols = history.columns
     is_active = F.col(status) == "Y"
@@ -149,7 +150,7 @@ def scd2_apply(history: DataFrame, source: DataFrame, keys: list[str], tracked:
     new_keys = src.join(active.select(*keys).distinct(), keys, "left_anti").drop("__src")
     opened = changed_keys.unionByName(new_keys)
     new_rows = opened.select(*keys, *[F.col(f"s_{c}").alias(c) for c in tracked],
-                             F.lit("Y").alias(status), F.col("__eff").alias(start), open_end().alias(end))
+                             F.lit("Y").alias(status), F.col("__eff").alias(start), open_end().alias(end)).withColumns(noted or {})
     return inactive.unionByName(closed).unionByName(new_rows.select(*hist_cols))
 
 
@@ -171,6 +172,28 @@ def as_of(history: DataFrame, at: dt.datetime, start: str = "start_date", end: s
     return history.filter((F.col(start) <= ts) & (ts < F.col(end)))
 
 
+def with_version_at(facts: DataFrame, history: DataFrame, key: str, time: str, values: dict[str, str], created: str,
+                    start: str = "start_date", end: str = "end_date") -> DataFrame:
+    """Each row of ``facts`` with what the type-2 ``history`` said of its ``key`` at its ``time``.
+
+    ``values`` names the history's columns to add and what they are called
+    there.  Every fact stays once; without a version at its time, or without a
+    key or time, the added columns are NULL.  Where late changes made versions
+    overlap, the one of the greatest ``created`` counts (NULL is lowest).
+
+    A replaced version ends where the next one starts, so from the earliest
+    start among the versions created after it, one of those always counts.
+    Cutting each version there leaves at most one match for a fact: the join
+    needs no grouping, and adaptive execution may split a key with many facts.
+    """
+    later = Window.partitionBy(key).orderBy(F.col(created).desc_nulls_last(), F.col(start).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    versions = (history.filter(F.col(key).isNotNull()).withColumn("__until", F.least(F.col(end), F.min(start).over(later)))
+                .filter(F.col(start) < F.col("__until"))
+                .select(F.col(key).alias("__key"), F.col(start).alias("__from"), "__until", *[F.col(c).alias(f"__{name}") for c, name in values.items()]))
+    fits = (F.col(key) == F.col("__key")) & (F.col(time) >= F.col("__from")) & (F.col(time) < F.col("__until"))
+    return facts.join(versions, fits, "left").select(*facts.columns, *[F.col(f"__{name}").alias(name) for name in values.values()])
+
+
 def row_fingerprint(cols: list[str]) -> Column:
     """64-bit fingerprint of a row's tracked columns that also encodes where NULLs are.
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -144,6 +145,22 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame, table_root: st
     return path
 
 
+def delete_rows(spark: SparkSession, table: str, doomed: Column, table_root: str) -> tuple[int, int]:
+    """Delete the rows of ``table`` for which ``doomed`` is true; how many went and how many are left.
+
+    The other rows are written to a fresh folder, which the table then shows in
+    one step; without a row to delete nothing is written.  The old files stay
+    for those who still read them.  Whoever made them removes them.
+    """
+    rows = spark.read.table(table)
+    before = rows.count()
+    if rows.filter(doomed).isEmpty():
+        return 0, before
+    replace_table(spark, table, rows.filter(~F.coalesce(doomed, F.lit(False))), table_root)
+    left = spark.read.table(table).count()
+    return before - left, left
+
+
 def append_table(spark: SparkSession, table: str, df: DataFrame, table_root: str) -> str:
     """Append rows to ``table``, creating it (at ``table_root``) on first use."""
     location = table_location(spark, table)

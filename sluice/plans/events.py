@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from sluice.functions import csv as csvf
 from sluice.functions.casts import timestamp_or_null, utc_date
-from sluice.operators import incremental, layout, rescue, tables
+from sluice.operators import dimensions, incremental, layout, rescue, tables
 from sluice.operators.rescue import CORRUPT
 from sluice.operators.loads import LoadedTable
 from sluice.plans.common import FIXED_RUN_TIME, arrivals, feed, feed_lines, own_table, place
@@ -266,6 +266,12 @@ def events_user_sessions(spark: SparkSession, base: str, gap: dt.timedelta = dt.
     return sessions(events.filter(F.col("event_id").isNotNull() & F.col("user_id").isNotNull()), gap)
 
 
+def events_with_employee(events: DataFrame, history: DataFrame) -> DataFrame:
+    """``events`` (event_id, event_time, emp_id) with their employee's name, city and country at that time, and since when these held."""
+    known = {"name": "name", "city": "city", "country": "country", "start_date": "version_start"}
+    return dimensions.with_version_at(events.select("event_id", "event_time", "emp_id"), history, "emp_id", "event_time", known, created="batch_id")
+
+
 def events_load_rollback(spark: SparkSession, base: str) -> DataFrame:
     """Load events arrival by arrival, undo the first load, and load its files again: files and rows per load after each step."""
     root = new_run_dir(spark, "events_load_rollback")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -217,6 +217,36 @@ def medallion_orders_daily_gold(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.table("gold.orders_daily")
 
 
+def names_customer(customer: str) -> Column:
+    """Whether an order row names ``customer``: in its id, in a rescued value or in the text of a broken record.
+
+    Case does not count.  A longer id that holds this one is another customer's.
+    """
+    whole = rf"(?i)(?<![\p{{L}}\p{{Nd}}])\Q{customer}\E(?![\p{{L}}\p{{Nd}}])"
+    texts = F.concat(F.array("customer_id", CORRUPT), F.coalesce(F.map_values(RESCUED), F.array().cast("array<string>")))
+    return F.exists(texts, lambda text: F.coalesce(text.rlike(whole), F.lit(False)))
+
+
+def orders_erase_customer(spark: SparkSession, base: str, customer: str = "CU0000000007") -> DataFrame:
+    """Erase one customer from the valid, quarantined and silver orders: rows deleted and left per table.
+
+    The run fills tables of its own.  Once a table shows the rows that stay,
+    the files that held the others are removed.
+    """
+    root, silver = new_run_dir(spark, "orders_erase_customer"), "silver.orders"
+    own = {table: own_table(table, root) for table in (VALID_ORDERS, INVALID_ORDERS, silver)}
+    columns = quality.add_audit_columns(rescued_orders(spark, base), "", "", now=FIXED_RUN_TIME).schema
+    made = {table: tables.create_empty_table(spark, own[table], columns, f"{root}/{table}") for table in (VALID_ORDERS, INVALID_ORDERS)}
+    loaded = quarantine_load(spark, base, valid=own[VALID_ORDERS], invalid=own[INVALID_ORDERS])
+    made[silver] = tables.replace_table(spark, own[silver], silver_orders(loaded), f"{root}/{silver}")
+    report = []
+    for table, folder in made.items():
+        report.append((table, *tables.delete_rows(spark, own[table], names_customer(customer), f"{root}/{table}")))
+        if report[-1][1]:
+            tables.file_system(spark, folder).delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder), True)
+    return spark.createDataFrame(report, "table_name STRING, n_deleted BIGINT, n_left BIGINT")
+
+
 def customer_order_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per customer id as written: silver orders, amount total and first and last order date."""
     parsed = rescued_orders(spark, base)

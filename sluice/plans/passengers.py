@@ -8,12 +8,13 @@ from pyspark.sql import types as T
 
 from sluice.functions.casts import cast_text
 from sluice.operators import rescue, tables
+from sluice.operators.editions import FileEditions
 from sluice.operators.filetables import FILE, LINE, N_FIELDS, create_csv_table, read_csv_table
 from sluice.operators.rescue import CORRUPT, RESCUED
 from sluice.plans.common import feed, feed_lines, own_table, place
 from sluice.session import new_run_dir
 from sluice.sources.files import read_files_as_lines, write_landing_files
-from sluice.sources.landed import full_match, read_table, relative_path, select_files
+from sluice.sources.landed import full_match, lines_of, read_table, relative_path, select_files
 from sluice.streaming.sinks import run_available_now
 
 
@@ -95,6 +96,29 @@ def rescue_csv_passengers(spark: SparkSession, base: str) -> DataFrame:
     return rescue.rescue_csv(feed_lines(spark, base, f), schema, f.date_format, f.timestamp_format)
 
 
+def passengers_edited_files_reload(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Manifest rows after all deliveries, in which files may come again: only new and edited files are loaded.
+
+    With a ``location`` table and ledger last there, and a later call takes only what has changed since.
+    """
+    f, schema = _schema(spark, base)
+    root, _ = place(spark, "passengers_edited_files_reload", f.target_table, location)
+    deliveries, first = read_table(spark, base, "passenger_deliveries"), read_table(spark, base, "passenger_csv_lines")
+    later = read_table(spark, base, "passenger_redelivered_lines")
+
+    def parsed(lines: DataFrame) -> DataFrame:
+        return rescue.rescue_csv(lines, schema, f.date_format, f.timestamp_format)
+
+    manifest = FileEditions(spark, f"{root}/manifest", parsed(first).schema)
+    files = select_files(deliveries.withColumn("feed", F.lit(f.feed_name)), read_table(spark, base, "feed_config"), recursive=True, feeds=[f.feed_name])
+    done = manifest.ledger().agg(F.max("load_id")).first()[0] or 0
+    for number in [r[0] for r in files.select("delivery_round").distinct().orderBy("delivery_round").collect() if r[0] > done]:
+        new = manifest.edited(files.filter(F.col("delivery_round") == number))
+        lines = first if number == 1 else later.filter(F.col("delivery_round") == number).drop("delivery_round")
+        manifest.load(number, parsed(lines_of(lines, new)), new)
+    return manifest.rows().withColumnRenamed("load_id", "loaded_round")
+
+
 def land_feed_files(spark: SparkSession, base: str, feed_name: str, root: str,
                     recursive: bool = True, where=None) -> None:
     """Write the matching landed files of a feed to ``root`` with their modification times."""
