@@ -134,21 +134,15 @@ def scd2_apply(history: DataFrame, source: DataFrame, keys: list[str], tracked:
     is_active = F.col(status) == "Y"
     active = history.filter(is_active)
     inactive = history.filter(~F.coalesce(is_active, F.lit(False)))
-    src = source.select(*keys, *[F.col(c).alias(f"s_{c}") for c in tracked],
-                        effective.alias("__eff")).withColumn("__src", F.lit(True))
-    joined = active.join(src, keys, "left")
+    src = source.select(*keys, *[F.col(c).alias(f"s_{c}") for c in tracked], effective.alias("__eff"))
+    # Only versions of the source's keys are grouped; a key is unchanged when any of its active versions equals the source.
     same = null_safe_equal(tracked, "", "s_")
-    # A key is unchanged when any of its active versions equals the source.
-    per_key = Window.partitionBy(*keys)
-    joined = joined.withColumn("__any_same", F.max(F.coalesce(same, F.lit(False)).cast("int")).over(per_key))
-    changed = F.col("__src") & (F.col("__any_same") == 0)
-    closed = joined.select(*[
-        (F.when(changed, F.lit("N")).otherwise(F.col(c)) if c == status else
-         F.when(changed, F.col("__eff")).otherwise(F.col(c)) if c == end else F.col(c)).alias(c)
-        for c in hist_cols])
-    changed_keys = joined.filter(changed).select(*keys, *[f"s_{c}" for c in tracked], "__eff").dropDuplicates(keys)
-    new_keys = src.join(active.select(*keys).distinct(), keys, "left_anti").drop("__src")
-    opened = changed_keys.unionByName(new_keys)
+    known = active.join(src, keys).groupBy(*keys).agg(F.bool_or(same).alias("__same"))
+    opened = src.join(known, keys, "left").filter(~F.coalesce("__same", F.lit(False)))
+    replaced = opened.filter(F.col("__same").isNotNull()).select(*keys, "__eff", F.lit(True).alias("__closes"))
+    closed = active.join(replaced, keys, "left").select(*[
+        F.when(F.col("__closes"), new).otherwise(F.col(c)).alias(c) if new is not None else F.col(c)
+        for c in hist_cols for new in [{status: F.lit("N"), end: F.col("__eff")}.get(c)]])
     new_rows = opened.select(*keys, *[F.col(f"s_{c}").alias(c) for c in tracked],
                              F.lit("Y").alias(status), F.col("__eff").alias(start), open_end().alias(end)).withColumns(noted or {})
     return inactive.unionByName(closed).unionByName(new_rows.select(*hist_cols))

@@ -195,18 +195,13 @@ def passengers_rescue_promote_extranote(spark: SparkSession, base: str) -> DataF
 def header_union(spark: SparkSession, lines: DataFrame, modified: DataFrame) -> list[str]:
     """Column names of all files' headers: the first file's order, later names appended.
 
-    Only one header row per file reaches the driver.
+    Only the distinct names reach the driver.
     """
-    heads = (rescue.csv_headers(lines)
-             .join(modified.select(F.col("file_path").alias("source_file"), "modified_at"),
-                   "source_file", "left")
-             .orderBy(F.col("modified_at").asc_nulls_last(), "source_file").collect())
-    names: list[str] = []
-    for r in heads:
-        for n in r["__header"] or []:
-            if n is not None and n not in names:
-                names.append(n)
-    return names
+    listed = modified.select(F.col("file_path").alias("source_file"), "modified_at")
+    names = (rescue.csv_headers(lines).join(listed, "source_file", "left")
+             .select("source_file", "modified_at", F.posexplode("__header").alias("at", "name")).filter(F.col("name").isNotNull()))
+    first = F.min(F.struct(F.col("modified_at").isNull(), "modified_at", "source_file", "at")).alias("first")
+    return [r["name"] for r in names.groupBy("name").agg(first).orderBy("first").collect()]
 
 
 def passengers_streaming_table_refresh(spark: SparkSession, base: str) -> DataFrame:
