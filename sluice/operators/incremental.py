@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from sluice.functions.json import field_map, is_clean_object
 from sluice.operators import rescue, tables
 from sluice.operators.quality import ts_literal
-from sluice.sources.landed import Feed, normalize_uri, select_files
+from sluice.sources.landed import Feed, lines_of, normalize_uri, select_files
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -120,15 +120,15 @@ def candidate_files(listing: DataFrame, feed_config: DataFrame, feed: Feed, ledg
 
 
 def parse_feed_lines(feed: Feed, lines: DataFrame, schema: T.StructType,
-                     extra_columns: list[str] | None = None) -> DataFrame:
-    """Typed rows of landed lines; a bad line keeps its text in ``_corrupt_record``."""
+                     extra_columns: list[str] | None = None, headers: DataFrame | None = None) -> DataFrame:
+    """Typed rows of landed lines; a bad line keeps its text in ``_corrupt_record``.  ``headers`` are those of the files, where they are known."""
     if feed.file_format == "json":
         wider = T.StructType(schema.fields + [T.StructField(c, T.StringType()) for c in extra_columns or []])
         parsed = rescue.rescue_json(lines, wider, feed.date_format, feed.timestamp_format, keep=["source_file", "line_no", "line"])
         bad = F.col(rescue.RESCUED).isNotNull() | F.col(rescue.CORRUPT).isNotNull()
         return parsed.withColumn(rescue.CORRUPT, F.when(bad, F.col("line"))).drop(rescue.RESCUED, "line")
     return rescue.rescue_csv(lines, schema, feed.date_format, feed.timestamp_format,
-                             extra_columns=extra_columns, corrupt_on_cast=True, rescue_unknown=False)
+                             extra_columns=extra_columns, corrupt_on_cast=True, rescue_unknown=False, headers=headers)
 
 
 def header_drift(lines: DataFrame, known: list[str]) -> DataFrame:
@@ -164,17 +164,28 @@ def load_files(spark: SparkSession, feed: Feed, feed_config: DataFrame, listing:
     ledger_name = ledger_name or target_table
     if not validate:
         tables.require_location(spark, target_table, target_root)
-    files = candidate_files(listing, feed_config, feed, ledger, ledger_name, recursive, force)
-    chosen = lines.join(files.select(F.col("file_path").alias("source_file")), "source_file", "left_semi")
+    files = candidate_files(listing, feed_config, feed, ledger, ledger_name, recursive, force).dropDuplicates(["file_path"])
+    if feed.file_format == "csv":
+        first = lines.filter(F.col("line_no") == 1).select(F.col("source_file").alias("file_path"), F.col("line").alias("first_line"))
+        files = files.join(first, "file_path", "left")
+    # Written before anything else: the ledger rows added by this load must not change which files
+    # the load (and its report) covers, and first lines are looked for only once.
+    pending = f"{ledger.path}-pending/{uuid.uuid4().hex[:12]}"
+    files.write.parquet(pending)
+    files = spark.read.schema(files.schema).parquet(pending)
+    chosen, heads, headers = lines_of(lines, files), None, None
+    if feed.file_format == "csv":
+        heads = files.select(F.col("file_path").alias("source_file"), F.lit(1).alias("line_no"), F.col("first_line").alias("line"))
+        headers = rescue.csv_headers(heads)
     schema = feed.schema(spark)
     declared = [f.name for f in schema.fields]
     current = _target_columns(spark, target_table)
     known = declared + [c for c in current if c not in declared]
     extra_cols: list[str] = [c for c in current if c not in declared and c not in SYSTEM_COLUMNS]
-    drift = header_drift(chosen, known) if feed.file_format == "csv" else json_drift(chosen, known)
+    drift = json_drift(chosen, known) if heads is None else header_drift(heads, known)
     if validate:
         raising = drift.select("source_file").distinct().withColumn("would_raise", F.lit(not merge_schema))
-        report = _report(parse_feed_lines(feed, chosen, schema, extra_cols), files)
+        report = _report(parse_feed_lines(feed, chosen, schema, extra_cols, headers), files)
         return (report.join(raising, "source_file", "left")
                 .withColumn("would_raise", F.coalesce("would_raise", F.lit(False))))
     found = drift.groupBy("column").agg(F.min("source_file").alias("file")).orderBy("file", "column").collect()
@@ -184,13 +195,7 @@ def load_files(spark: SparkSession, feed: Feed, feed_config: DataFrame, listing:
             f"{target_table}: files carry columns the target lacks: "
             + ", ".join(f"{r['column']} ({r['file']})" for r in found))
     extra_cols += [c for c in dict.fromkeys(new_cols) if c not in extra_cols]
-    # Fix the file list before anything is written: the ledger rows added by
-    # this load must not change which files the load (and its report) covers.
-    pending = f"{ledger.path}-pending/{uuid.uuid4().hex[:12]}"
-    files.write.parquet(pending)
-    files = spark.read.parquet(pending)
-    chosen = lines.join(files.select(F.col("file_path").alias("source_file")), "source_file", "left_semi")
-    parsed = parse_feed_lines(feed, chosen, schema, extra_cols)
+    parsed = parse_feed_lines(feed, chosen, schema, extra_cols, headers)
     if files.isEmpty():
         return _report(parsed.limit(0), files)
     load_id = ledger.next_load_id()

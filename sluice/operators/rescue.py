@@ -140,7 +140,7 @@ def csv_data_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def rescue_csv(lines: DataFrame, schema: T.StructType, date_format: str | None = None,
                timestamp_format: str | None = None, keep: list[str] | None = None,
                extra_columns: list[str] | None = None, corrupt_on_cast: bool = False,
-               rescue_unknown: bool = True, line_col: str = "line") -> DataFrame:
+               rescue_unknown: bool = True, line_col: str = "line", headers: DataFrame | None = None) -> DataFrame:
     """Parse CSV lines binding fields by each file's header names.
 
     Line 1 of each file is its header.  Declared columns take the field of the
@@ -153,7 +153,8 @@ def rescue_csv(lines: DataFrame, schema: T.StructType, date_format: str | None =
     or also on a failed cast with ``corrupt_on_cast``; fields present are still bound.
 
     The header of each file is joined to its lines on ``source_file``: one
-    small row per file, broadcast when its measured size allows.  Lines read
+    small row per file, broadcast when its measured size allows.  ``headers``,
+    as ``csv_headers`` gives them, saves looking for them again.  Lines read
     from whole files carry a ``first_line`` column instead, and need no join.
     """
     keep = _key_cols(lines, keep)
@@ -163,7 +164,7 @@ def rescue_csv(lines: DataFrame, schema: T.StructType, date_format: str | None =
         data = csv_data_lines(lines, line_col).withColumn(
             "__header", csvf.header_names(F.col("first_line")))
     else:
-        headers = csv_headers(lines, line_col)
+        headers = csv_headers(lines, line_col) if headers is None else headers
         data = csv_data_lines(lines, line_col).join(headers, "source_file", "left")
     data = data.select(*keep, "__text", "__header",
                        csvf.split_fields(F.col("__text")).alias("__f"))
