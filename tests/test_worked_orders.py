@@ -59,3 +59,11 @@ def test_enriched_orders_are_appended_and_shown_newest_first(spark, area, tmp_pa
     newest = orders.latest_ingested_rows(spark, area, 2).collect()
     assert [r["order_id"] for r in newest] == ["O1", "O1"]
     assert orders.preview_rows(spark, area, 3).count() == 3
+
+
+def test_repeated_ids_are_found_without_copying_line_texts(spark, small):
+    found = orders.duplicate_record_detection(spark, small)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan  # which would copy each text for every distinct count
+    parsed = orders.rescue_json_orders(spark, small).filter("orderid IS NOT NULL").groupBy("orderid").count()
+    assert {(r[0], r[1]) for r in found.collect()} == {tuple(r) for r in parsed.filter("count > 1").collect()}
