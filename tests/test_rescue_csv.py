@@ -57,3 +57,10 @@ def test_valid_plus_invalid_is_input(spark):
     parsed = rescue.rescue_csv(_lines(spark), SCHEMA)
     valid, invalid = rescue.split_valid(parsed)
     assert valid.count() + invalid.count() == parsed.count() == 6
+
+
+def test_a_filter_does_not_parse_lines_again(spark):
+    valid = rescue.rescue_csv(_lines(spark), SCHEMA).filter("_corrupt_record IS NULL AND PassengerId IS NOT NULL")
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 2  # once for headers, once for data
+    assert valid.count() == 4
