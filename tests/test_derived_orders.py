@@ -162,6 +162,8 @@ def test_new_json_fields_are_refused_before_any_write(spark, tmp_path):
 
 
 def test_quarantine_follows_newly_made_target_tables(spark, small):
-    catalog.create_target_tables(spark, small)
+    made = [r["target_table"] for r in catalog.create_target_tables(spark, small).collect()]
     loaded = orders.orders_json_quarantine_load(spark, small)
     assert spark.read.table(orders.VALID_ORDERS).count() == loaded.filter("is_valid").count() > 0
+    for table in made:  # other tests keep tables of these names elsewhere
+        spark.sql(f"DROP TABLE {table}")
