@@ -3,7 +3,7 @@
 import pytest
 
 from landing import write_landing_area
-from sluice.plans import passengers
+from sluice.plans import orders, passengers, streams
 
 
 @pytest.fixture(scope="module")
@@ -20,3 +20,8 @@ def uri_area(monkeypatch, tmp_path):
 
 def test_refreshed_table_has_every_passenger(spark, landed):
     assert passengers.passengers_streaming_table_refresh(spark, landed).count() == 4
+
+
+def test_drifted_names_are_counted_in_every_order(spark, landed):
+    counts = orders.rescued_key_drift_report(spark, landed).select("rescued_key", "n_rows").collect()
+    assert sorted(map(tuple, streams.stream_drift_key_counts(spark, landed).collect())) == sorted(map(tuple, counts)) != []
