@@ -25,3 +25,7 @@ def test_refreshed_table_has_every_passenger(spark, landed):
 def test_drifted_names_are_counted_in_every_order(spark, landed):
     counts = orders.rescued_key_drift_report(spark, landed).select("rescued_key", "n_rows").collect()
     assert sorted(map(tuple, streams.stream_drift_key_counts(spark, landed).collect())) == sorted(map(tuple, counts)) != []
+
+
+def test_events_of_all_waves_are_rescued(spark, landed):
+    assert streams.stream_rescue_events(spark, landed).count() == 4
