@@ -35,3 +35,7 @@ def test_every_trigger_takes_all_events(spark, landed, monkeypatch):
     run = streams.sinks.run_until_idle
     monkeypatch.setattr(streams.sinks, "run_until_idle", lambda *args, interval, **kwargs: run(*args, interval="1 second", **kwargs))
     assert {tuple(r)[1:] for r in streams.stream_trigger_cadence(spark, landed).collect()} == {(4, 2)}
+
+
+def test_silver_passengers_are_all_there(spark, landed):
+    assert passengers.passengers_bronze_to_silver(spark, landed).count() == 4
