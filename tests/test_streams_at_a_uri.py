@@ -39,3 +39,8 @@ def test_every_trigger_takes_all_events(spark, landed, monkeypatch):
 
 def test_silver_passengers_are_all_there(spark, landed):
     assert passengers.passengers_bronze_to_silver(spark, landed).count() == 4
+
+
+def test_rescued_notes_are_promoted(spark, landed):
+    notes = passengers.passengers_rescue_promote_extranote(spark, landed).select("ExtraNote").collect()
+    assert sorted(str(r[0]) for r in notes) == ["None", "None", "None", "hello"]
