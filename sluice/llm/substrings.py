@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import documents, kept
+from sluice.llm.tables import documents
 from sluice.llm.words import Words, mixed, run_hashes, slices, words
 
 #: A cut is the lowest value among this many neighbouring words.
@@ -89,14 +89,15 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     # Rows that share a doc_id are told apart by a short hash of their texts, as these columns cross the network for every run.
     text = F.col("text").cast("string")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("version"), text.alias("text"))
-    every = kept(rows.mapInArrow(partial(_runs, least=least), "doc_id long, version int, first_word int, words int, digest long"), "runs")
-    spot = F.xxhash64("doc_id", "version", "first_word")
-    digests = every.groupBy("digest").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).filter("a < b").select("digest")
-    repeated = kept(every.join(digests, "digest", "left_semi"), "repeated-runs").distinct()
+    every = rows.mapInArrow(partial(_runs, least=least), "doc_id long, version int, first_word int, words int, digest long")
     place = F.struct("doc_id", "version", "first_word")
-    found = (repeated.join(repeated.groupBy("digest").agg(F.min(place).alias("first")), "digest")
-             .select("doc_id", "version", "first_word", (F.col("first_word") + F.col("words")).alias("end"),
-                     (place == F.col("first")).alias("original"), F.col("first.doc_id").alias("first_doc_id")))
+    # A window rather than counts that are joined back, as the runs then cross the network once.
+    alike = Window.partitionBy("digest")
+    repeated = every.withColumns({"first": F.min(place).over(alike), "last": F.max(place).over(alike)}).filter("first < last")
+    # What follows works on one document at a time, so its runs are brought together once.
+    found = (repeated.select("doc_id", "version", "first_word", (F.col("first_word") + F.col("words")).alias("end"),
+                             (place == F.col("first")).alias("original"), F.col("first.doc_id").alias("first_doc_id"))
+             .repartition("doc_id", "version").distinct())
     # In this order both starts and ends rise, so what copies leave of an original run is one piece between two of them.
     along = Window.partitionBy("doc_id", "version").orderBy("first_word", "end")
     before = along.rowsBetween(Window.unboundedPreceding, -1)

@@ -179,6 +179,11 @@ def test_dropping_repeated_passages_leaves_one_copy(spark):
     assert all(copies[w] == 1 for w in x[11:-11] + y[11:-11])
 
 
+def test_runs_cross_the_network_once_by_digest_and_once_by_document(spark, capsys):
+    substrings.repeated_passages(frame(spark, ["a b c"])).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_common_phrases_in_a_row_are_no_passage(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(9000)]
