@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.similar import classes, may_be_similar, parities, parity_columns, posted, similar_members
-from sluice.llm.tables import documents, kept, text_key, without
+from sluice.llm.tables import documents, free_shuffles, kept, text_key, without
 from sluice.llm.words import shingles, slices, words
 
 #: Values of a sketch.
@@ -82,8 +82,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = kept(sketches.filter("n_shingles > 0").groupBy("item").agg(
         F.min(F.struct("text_key", "n_shingles", "sketch", "parity")).alias("s"), F.min("doc_id").alias("low"))
         .select("item", F.col("s.text_key").alias("text_key"), F.col("s.n_shingles").alias("size"), "s.sketch", "s.parity", "low"), "sets")
-    values = sets.select("item", F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").count().filter("count > 1")
+    free_shuffles(docs.sparkSession)
+    # Both sides of the join take the same rows and columns, so one shuffle serves both.
+    values = sets.select("item", F.explode("sketch").alias("value")).filter("item is not null").repartition("value")
+    shared = (values.groupBy("value").agg(F.count("*").alias("count"), F.min("item").alias("low"), F.max("item").alias("high"))
+              .filter("low < high").select("value", "count"))
     # Values that no other set has are the rarest; they take up places among those to post, but need no posting.
     ranked = values.join(shared, "value").groupBy("item").agg(F.array_sort(F.collect_list(F.struct("count", "value"))).alias("values"))
     sized = ranked.join(sets.select("item", "size", *parity_columns(PARITY)), "item")
@@ -92,21 +95,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     room = F.greatest(F.size("values") - least + 1, F.lit(0)).cast("int")
     keys = F.transform(F.slice("values", F.lit(1), room), lambda v: v["value"])
     postings = kept(posted(sized.withColumn("keys", keys).drop("values")).drop("at"), "postings")
+    free_shuffles(docs.sparkSession)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        # Written first, so that Spark knows how few they are and need not shuffle all sketches for them.
+        # Each written first, so that Spark knows how few they are and sends them to the sketches and texts, not those to them.
         pairs = kept(pairs, "pairs")
-        a = sets.select(F.col("item").alias("a"), F.col("sketch").alias("of_a"))
-        b = sets.select(F.col("item").alias("b"), F.col("sketch").alias("of_b"))
+        items = kept(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "paired")
+        paired = kept(sets.join(items, "item").select("item", "text_key", "sketch"), "paired-sets")
+        a = paired.select(F.col("item").alias("a"), F.col("sketch").alias("of_a"))
+        b = paired.select(F.col("item").alias("b"), F.col("sketch").alias("of_b"))
         union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, SKETCH)
         alike = F.size(F.array_intersect(F.array_intersect(union, "of_a"), "of_b"))
         likely = kept(pairs.join(a, "a").join(b, "b").filter(alike * SKETCH >= F.size(union) * SHARED).select("a", "b"), "candidates")
-        # Written first, so that Spark knows its size and sends it to the texts where it is small.
         owners = kept(likely.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-                      .join(sets.select("item", "text_key"), "item"), "owners")
-        members = kept(rows.join(owners, "text_key").select("item", "text")
-                       .mapInArrow(partial(_full_sets, width=width), "item long, members array<long>")
-                       .dropDuplicates(["item"]), "members")
+                      .join(paired.select("item", "text_key"), "item"), "owners")
+        members = (rows.join(owners, "text_key").select("item", "text")
+                   .mapInArrow(partial(_full_sets, width=width), "item long, members array<long>"))
         return similar_members(likely, members, percent)
 
     found = classes(postings, lambda x, y: may_be_similar(x, y, percent, PARITY), confirmed)

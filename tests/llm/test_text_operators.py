@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sluice.llm import likelihood, linededup, neardup, packing, substrings, tokenfile
+from sluice.llm import likelihood, linededup, neardup, packing, similar, substrings, tokenfile
 from sluice.llm.tokens import encoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double"
@@ -115,6 +115,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {tuple(r)[:4] for r in neardup.near_duplicates(frame(spark, texts), width=4).collect()} == want
 
 
+def test_a_pair_is_confirmed_once_though_its_sets_are_given_twice(spark):
+    members = spark.createDataFrame([(1, [1, 2, 3, 4, 5]), (2, [1, 2, 3, 4]), (3, [1, 2, 9])] * 2, "item long, members array<long>")
+    pairs = spark.createDataFrame([(2, 1), (3, 1)], "a long, b long")
+    assert [tuple(r) for r in similar.similar_members(pairs, members, 80).collect()] == [(2, 1)]
+
+
 def test_line_dedup_equals_all_pairs(spark):
     texts = corpus(size=60)
     lines = [(i, k, line) for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n"))]
