@@ -1,10 +1,14 @@
 """Incremental loads, streams and layout jobs over the smallest landed tables."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import layout, tables
 from sluice.plans import employees, events, orders, passengers, streams
 from sluice.session import new_run_dir
+from sluice.sources.landed import read_table
 
 
 def _multiset(df):
@@ -44,6 +48,37 @@ def test_stream_quarantine_holds_every_line_once(spark, small):
         F.col("_rescued").isNull() & F.col("_corrupt_record").isNull()).count()
 
 
+def test_order_files_are_parsed_once_for_both_sinks(spark, small, monkeypatch):
+    run, parses = streams.sinks.run_available_now, []
+
+    def noted(df, *args, **kwargs):
+        parses.append("from_json" in df._jdf.queryExecution().analyzed().toString())
+        return run(df, *args, **kwargs)
+
+    monkeypatch.setattr(streams.sinks, "run_available_now", noted)
+    out = streams.stream_orders_quarantine(spark, small)
+    assert parses == 2 * [True, False, False]
+    assert _multiset(out.drop("sink")) == _multiset(orders.rescue_json_orders(spark, small).select(*out.drop("sink").columns))
+
+
+@pytest.mark.parametrize("texts, expected", [
+    (['{"orderid":"O1"}', '{"orderid":"O2"}'], [("valid", "O1"), ("valid", "O2")]),
+    (["[1]", '{"orderid":"O2"}'], [("invalid", "None"), ("valid", "O2")]),
+    ([" ", "[1]"], [("invalid", "None")]),
+    ([" ", ""], []),
+])
+def test_sinks_may_stay_empty(spark, small, tmp_path, texts, expected):
+    # Made-up files of one line each, the second of which lands later.
+    files = [f"/landing/erp/orders/orders_20250601_0000000{k}.json" for k in (0, 1)]
+    tables_of = {"order_json_lines": ([(f, 1, t) for f, t in zip(files, texts)], "source_file STRING, line_no INT, line STRING"),
+                 "landed_files": ([(f, "orders", 1, dt.datetime(2025, 6, k, tzinfo=dt.timezone.utc), 0) for k, f in enumerate(files, 1)],
+                                  "file_path STRING, feed STRING, byte_size BIGINT, modified_at TIMESTAMP, arrival_wave INT")}
+    for name, (rows, schema) in tables_of.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    read_table(spark, small, "feed_config").write.parquet(f"{tmp_path}/feed_config.parquet")
+    assert _multiset(streams.stream_orders_quarantine(spark, str(tmp_path)).select("sink", "orderid")) == expected
+
+
 def test_compaction_and_zorder_keep_rows(spark):
     root = new_run_dir(spark, "layout-test")
     df = spark.range(0, 5000).select(F.col("id"), (F.col("id") % 97).alias("u"),
